@@ -121,6 +121,7 @@ def train_item_factors(
     value_tol: float | None = None,
     drop_below: float = 1e-6,
     checkpoint_every: int = 4,
+    full_basis_items: int = 128,
 ) -> SvdResult:
     """Top-`rank` right singular vectors of each group's 0/1 visit matrix.
 
@@ -132,7 +133,8 @@ def train_item_factors(
     amount, which is enough for the spectrum alone). The basis is kept on
     executors between iterations and written with a reliable checkpoint every
     `checkpoint_every` iterations, so a lost executor recomputes at most that
-    many iterations.
+    many iterations. A group with at most `full_basis_items` items uses a
+    basis as wide as its item count, which makes one iteration exact.
     """
     spark = visits.sparkSession
     checkpoint_dir(spark)
@@ -149,10 +151,11 @@ def train_item_factors(
     for r in sizes:
         g = _group_key(r, by)
         n_items, n_users = int(r["n_items"]), int(r["n_users"])
+        full = n_items <= max(block, full_basis_items)
         plan[g] = dict(
-            b=min(block, n_items),
+            b=n_items if full else block,
             k=min(rank, n_items, n_users),
-            full=block >= n_items,
+            full=full,
         )
     if not plan:
         empty = v.select(*by, *ITEM, F.array().cast("array<double>").alias("factors")).limit(0)

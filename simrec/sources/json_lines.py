@@ -21,7 +21,7 @@ _BLANK = r"^\s*\z"
 def _field(m, name: str):
     """Value of the first key of map `m` equal to `name` ignoring case."""
     lowered = name.lower()
-    return F.element_at(F.map_values(F.map_filter(m, lambda k, v: F.lower(k) == lowered)), 1)
+    return F.try_element_at(F.map_values(F.map_filter(m, lambda k, v: F.lower(k) == lowered)), F.lit(1))
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:

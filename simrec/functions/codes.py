@@ -67,3 +67,23 @@ def serving_key(city_id, item_id, prefix: str = SERVING_PREFIX) -> Column:
     return F.concat(
         F.lit(prefix), F.lit("^"), _col(city_id).cast("string"), F.lit("^"), _col(item_id).cast("string")
     )
+
+
+# Reference SQL (DuckDB) for the code and key functions over the access log.
+DECODE_ITEM_ID_SQL = """SELECT DISTINCT projectId,
+  CASE WHEN regexp_full_match(substr(projectId, 7), '[+-]?[0-9]+([.][0-9]*)?')
+       THEN try_cast(regexp_extract(substr(projectId, 7), '^[+-]?[0-9]+') AS INTEGER) END AS item_id
+FROM accesslog WHERE projectId IS NOT NULL"""
+ORIGIN_ITEM_ID_SQL = """SELECT DISTINCT projectId,
+  CASE WHEN regexp_full_match(substr(projectId, 8), '[+-]?[0-9]+')
+       THEN CAST(try_cast(substr(projectId, 8) AS BIGINT) AS VARCHAR) END AS origin_id
+FROM accesslog WHERE projectId IS NOT NULL"""
+SPLIT_ITEM_KEY_SQL = """WITH k AS (
+  SELECT DISTINCT cityId || '_' || CAST(item_id AS VARCHAR) AS raw_key FROM (
+    SELECT cityId, CASE WHEN regexp_full_match(substr(projectId, 7), '[+-]?[0-9]+([.][0-9]*)?')
+                   THEN try_cast(regexp_extract(substr(projectId, 7), '^[+-]?[0-9]+') AS INTEGER) END AS item_id
+    FROM accesslog WHERE starts_with(projectId, '1')) WHERE item_id IS NOT NULL)
+SELECT raw_key,
+  CASE WHEN regexp_full_match(split_part(raw_key, '_', 1), '[+-]?[0-9]+') THEN try_cast(split_part(raw_key, '_', 1) AS INTEGER) END AS city_id,
+  CASE WHEN raw_key IS NOT NULL THEN substr(raw_key, strpos(raw_key, '_') + 1) END AS project_id
+FROM k"""

@@ -427,7 +427,7 @@ def word_count(spark, data_dir):
 def word_count_lines(spark, data_dir):
     out = work_dir(spark, "word-count-lines")
     tx.write_count_lines(tx.word_count(_lines(spark, data_dir)), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
 
 
 def word_count_job(spark, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.operators.skew import SALT, salt_counts, salted_sides
-from simrec.operators.visits import ITEM
+from simrec.operators.visits import ITEM, visits_cte_sql
 
 UKEY = "_ukey"
 # Items of one user handled by one task in the pair self-join.
@@ -169,3 +169,58 @@ def user_pair_load(visits: DataFrame) -> DataFrame:
         (F.sum("n") * (F.sum("n") - 1) / 2).cast("bigint").alias("n_pairs"),
         F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("bigint").alias("n_same_city_pairs"),
     )
+
+
+# Reference SQL (DuckDB) for the co-visit operators over the whole log.
+
+_COUNTS_CTE = """, counts AS (SELECT city_id, item_id, count(*)::BIGINT AS n FROM visits GROUP BY city_id, item_id),
+pairs AS (
+  SELECT a.user_id, a.city_id AS a_city_id, a.item_id AS a_item_id, b.city_id AS b_city_id, b.item_id AS b_item_id
+  FROM visits a JOIN visits b ON a.user_id IS NOT DISTINCT FROM b.user_id
+   AND (a.city_id < b.city_id OR (a.city_id = b.city_id AND a.item_id < b.item_id))
+), cc AS (
+  SELECT p.a_city_id, p.a_item_id, p.b_city_id, p.b_item_id, ca.n AS n_a, cb.n AS n_b, count(*)::BIGINT AS n_common
+  FROM pairs p JOIN counts ca ON ca.city_id = p.a_city_id AND ca.item_id = p.a_item_id
+  JOIN counts cb ON cb.city_id = p.b_city_id AND cb.item_id = p.b_item_id
+  GROUP BY ALL
+), jac AS (
+  SELECT a_city_id, a_item_id, b_city_id, b_item_id, n_common::DOUBLE / (n_a + n_b - n_common)::DOUBLE AS jaccard FROM cc
+), sim AS (
+  SELECT a_city_id AS i_city_id, a_item_id AS i_item_id, b_city_id AS j_city_id, b_item_id AS j_item_id, jaccard FROM jac
+  UNION ALL SELECT b_city_id, b_item_id, a_city_id, a_item_id, jaccard FROM jac
+), domain AS (SELECT DISTINCT i_city_id AS city_id, i_item_id AS item_id FROM sim)
+"""
+
+
+def covisit_cte_sql(where: str = "TRUE") -> str:
+    """Visits plus counts, pairs, cc (co-visit counts), jac, sim (both directions) and domain CTEs."""
+    return visits_cte_sql(where) + _COUNTS_CTE
+
+
+ITEM_VISITOR_COUNTS_SQL = covisit_cte_sql() + "SELECT city_id, item_id, n AS n_visitors FROM counts"
+VISITS_WITH_POPULARITY_SQL = covisit_cte_sql() + (
+    "SELECT v.user_id, v.city_id, v.item_id, c.n AS n_visitors FROM visits v JOIN counts c USING (city_id, item_id)"
+)
+COVISIT_PAIRS_SQL = covisit_cte_sql() + """SELECT p.*, ca.n AS n_a, cb.n AS n_b FROM pairs p
+JOIN counts ca ON ca.city_id = p.a_city_id AND ca.item_id = p.a_item_id
+JOIN counts cb ON cb.city_id = p.b_city_id AND cb.item_id = p.b_item_id"""
+COVISIT_COUNTS_SQL = covisit_cte_sql() + "SELECT * FROM cc"
+ITEM_JACCARD_SQL = covisit_cte_sql() + "SELECT * FROM jac"
+SIMILARITY_MATRIX_SQL = covisit_cte_sql() + "SELECT * FROM sim"
+COVISIT_DOMAIN_SQL = covisit_cte_sql() + "SELECT * FROM domain"
+ELIGIBLE_ANCHORS_SQL = covisit_cte_sql() + """SELECT i_city_id AS city_id, i_item_id AS item_id, count(*)::BIGINT AS n_neighbours,
+  count(*) FILTER (WHERE i_city_id = j_city_id)::BIGINT AS n_same_city FROM sim GROUP BY 1, 2"""
+COLD_ITEMS_SQL = covisit_cte_sql() + """SELECT c.city_id, c.item_id, c.n AS n_visitors FROM counts c
+WHERE NOT EXISTS (SELECT 1 FROM domain d WHERE d.city_id = c.city_id AND d.item_id = c.item_id)"""
+COLD_ITEM_PADDING_SQL = covisit_cte_sql() + """SELECT * FROM sim UNION ALL
+SELECT c.city_id, c.item_id, NULL::INTEGER, NULL::INTEGER, 0.0::DOUBLE FROM counts c
+WHERE NOT EXISTS (SELECT 1 FROM domain d WHERE d.city_id = c.city_id AND d.item_id = c.item_id)"""
+USER_PAIR_LOAD_SQL = visits_cte_sql() + """, pc AS (SELECT user_id, city_id, count(*) AS n FROM visits GROUP BY ALL)
+SELECT user_id, sum(n)::BIGINT AS n_items, count(*)::BIGINT AS n_cities, (sum(n) * (sum(n) - 1) / 2)::BIGINT AS n_pairs,
+  sum(n * (n - 1) / 2)::BIGINT AS n_same_city_pairs FROM pc GROUP BY user_id"""
+CITY_SIZES_SQL = covisit_cte_sql() + """SELECT c.city_id, count(*)::BIGINT AS n_items, count(d.item_id)::BIGINT AS n_anchors,
+  (count(d.item_id) * (count(*) - 1))::BIGINT AS n_candidates, sum(c.n)::BIGINT AS n_visits
+FROM counts c LEFT JOIN domain d USING (city_id, item_id) GROUP BY c.city_id"""
+POPULAR_ITEMS_PER_CITY_SQL = covisit_cte_sql() + """SELECT city_id, rank::INTEGER AS rank, item_id, n_visitors FROM (
+  SELECT city_id, item_id, n AS n_visitors, row_number() OVER (PARTITION BY city_id ORDER BY n DESC, item_id) AS rank FROM counts
+) WHERE rank <= 10"""

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from simrec.operators.covisit import UKEY, user_key
+from simrec.operators.covisit import UKEY, covisit_cte_sql, user_key
 from simrec.operators.visits import ITEM
 from simrec.session import checkpoint_dir
 
@@ -338,3 +338,16 @@ def spectrum(visits: DataFrame, k: int = 10, approx: bool = False) -> DataFrame:
     values = next(iter(res.sigma.values()), [])
     schema = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("sigma", T.DoubleType())])
     return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(values)], schema)
+
+
+# Reference SQL (DuckDB) for factor algebra on supplied factors.
+NORMALIZED_FACTORS_SQL = """SELECT city_id, item_id,
+  CASE WHEN sqrt(list_sum(list_transform(factors, lambda x: x * x))) < 1e-9 THEN list_transform(factors, lambda x: 0.0::DOUBLE)
+       ELSE list_transform(factors, lambda x: x / sqrt(list_sum(list_transform(factors, lambda y: y * y)))) END AS factors
+FROM item_factors"""
+LATENT_SIMILARITY_SQL = covisit_cte_sql() + """SELECT cc.a_city_id, cc.a_item_id, cc.b_city_id, cc.b_item_id,
+  list_inner_product(fa.factors, fb.factors) AS latent FROM cc
+JOIN item_factors fa ON fa.city_id = cc.a_city_id AND fa.item_id = cc.a_item_id
+JOIN item_factors fb ON fb.city_id = cc.b_city_id AND fb.item_id = cc.b_item_id"""
+KNOWN_ANCHOR_FILTER_SQL = covisit_cte_sql() + """SELECT f.city_id, f.item_id, f.factors FROM item_factors f
+WHERE EXISTS (SELECT 1 FROM counts c WHERE c.city_id = f.city_id AND c.item_id = f.item_id)"""

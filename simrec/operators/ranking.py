@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from simrec.operators.latent import DIM, factor_dot
 from simrec.operators.skew import SALT, salt_counts, salted_sides
-from simrec.operators.visits import ITEM
+from simrec.operators.covisit import covisit_cte_sql
+from simrec.operators.visits import ITEM, WINDOW_SQL
 
 # Candidate pairs of one city handled by one task.
 CANDIDATES_PER_TASK = 1_000_000
@@ -93,3 +94,47 @@ def hybrid_scores(visits: DataFrame, factors: DataFrame, dim: int = DIM) -> Data
     cands = cands.withColumn("latent", factor_dot("a_factors", "rec_factors", dim))
     scored = candidate_jaccard(cands, item_jaccard(visits, same_city=True))
     return scored.select(*ITEM, "rec_item_id", hybrid_score().alias("score"), tier().alias("tier"))
+
+
+# Reference SQL (DuckDB): the direct, quadratic composition of candidates, scores and ranks.
+
+
+def ranking_cte_sql(where: str = "TRUE") -> str:
+    """Co-visit CTEs plus cand, cj (with jaccard), scored and ranked (all candidates, with rank)."""
+    return covisit_cte_sql(where) + """, f AS (SELECT city_id, item_id, factors FROM item_factors),
+cand AS (SELECT d.city_id, d.item_id, c.item_id AS rec_item_id FROM domain d
+  JOIN counts c ON c.city_id = d.city_id AND c.item_id <> d.item_id),
+cj AS (SELECT cand.*, coalesce(s.jaccard, 0.0) AS jaccard FROM cand LEFT JOIN sim s
+  ON s.i_city_id = cand.city_id AND s.i_item_id = cand.item_id AND s.j_city_id = cand.city_id AND s.j_item_id = cand.rec_item_id),
+hs AS (SELECT cj.*, coalesce(list_inner_product(fa.factors, fb.factors), 0.0) AS latent FROM cj
+  LEFT JOIN f fa ON fa.city_id = cj.city_id AND fa.item_id = cj.item_id
+  LEFT JOIN f fb ON fb.city_id = cj.city_id AND fb.item_id = cj.rec_item_id),
+scored AS (SELECT *, CASE WHEN jaccard > 0 THEN 1 + jaccard ELSE round(latent, 9) END AS score,
+  CASE WHEN jaccard > 0 THEN 'jaccard' ELSE 'latent' END AS tier FROM hs),
+ranked AS (SELECT *, (row_number() OVER (PARTITION BY city_id, item_id ORDER BY score DESC, rec_item_id))::INTEGER AS rank FROM scored)
+"""
+
+
+SAME_CITY_CANDIDATES_SQL = ranking_cte_sql() + "SELECT city_id, item_id, rec_item_id FROM cand"
+CANDIDATE_JACCARD_SQL = ranking_cte_sql() + "SELECT city_id, item_id, rec_item_id, jaccard FROM cj"
+HYBRID_SCORES_SQL = ranking_cte_sql() + "SELECT city_id, item_id, rec_item_id, score, tier FROM scored"
+TOP_N_PER_ITEM_SQL = ranking_cte_sql() + "SELECT city_id, item_id, rank, rec_item_id, score FROM ranked WHERE rank <= 10"
+RESCORED_TOP_N_SQL = ranking_cte_sql() + (
+    "SELECT city_id, item_id, rank, rec_item_id, tier, latent AS value FROM ranked WHERE rank <= 10"
+)
+SIMILAR_ITEMS_SUPPLIED_FACTORS_SQL = ranking_cte_sql(WINDOW_SQL) + (
+    "SELECT city_id, item_id, rank, rec_item_id, tier, latent AS value FROM ranked WHERE rank <= 10"
+)
+JACCARD_SIMILAR_ITEMS_SQL = covisit_cte_sql(WINDOW_SQL) + """SELECT city_id, item_id, rank, rec_item_id, jaccard FROM (
+  SELECT i_city_id AS city_id, i_item_id AS item_id, j_item_id AS rec_item_id, jaccard,
+    (row_number() OVER (PARTITION BY i_city_id, i_item_id ORDER BY jaccard DESC, j_item_id))::INTEGER AS rank
+  FROM sim WHERE i_city_id = j_city_id) WHERE rank <= 10"""
+SERVING_KEYS_SQL = covisit_cte_sql() + """SELECT city_id, item_id,
+  'recom_cid_andprojectid_to_hids^' || CAST(city_id AS VARCHAR) || '^' || CAST(item_id AS VARCHAR) AS key FROM domain"""
+STAGE_COUNTS_SQL = covisit_cte_sql(WINDOW_SQL) + """SELECT 'visits' AS stage, (SELECT count(*) FROM visits)::BIGINT AS n
+UNION ALL SELECT 'similarity_entries', (SELECT 2 * count(*) FROM cc)::BIGINT
+UNION ALL SELECT 'anchors', (SELECT count(*) FROM domain)::BIGINT
+UNION ALL SELECT 'published', (SELECT count(*) FROM domain)::BIGINT"""
+KV_STALE_KEYS_SQL = covisit_cte_sql(WINDOW_SQL) + """SELECT key, value FROM kv_store
+WHERE starts_with(key, 'recom_cid_andprojectid_to_hids^') AND key NOT IN (
+  SELECT 'recom_cid_andprojectid_to_hids^' || CAST(city_id AS VARCHAR) || '^' || CAST(item_id AS VARCHAR) FROM domain)"""

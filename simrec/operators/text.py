@@ -24,8 +24,11 @@ def count_lines(counts: DataFrame) -> DataFrame:
 
 
 def write_count_lines(counts: DataFrame, path: str) -> None:
-    """Write the word:count lines as a text folder."""
-    count_lines(counts).write.mode("overwrite").text(path)
+    """Write the word:count lines as a text folder, one line per word ended by a newline.
+
+    Read it back with `lineSep` set to a newline: a word may hold a carriage return.
+    """
+    count_lines(counts).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def lines_containing(lines: DataFrame, needles: tuple[str, ...] = ("a", "b"), col: str = "value") -> DataFrame:
@@ -34,3 +37,14 @@ def lines_containing(lines: DataFrame, needles: tuple[str, ...] = ("a", "b"), co
     counted = lines.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(n).alias("needle"), F.col(f"_n{i}").alias("n_lines")) for i, n in enumerate(needles)])
     return counted.select(F.inline(pairs)).select("needle", F.col("n_lines").cast("bigint"))
+
+
+# Reference SQL (DuckDB) for the text job.
+TOKENS_SQL = """SELECT unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+  ELSE string_split(rtrim(value, ' '), ' ') END) AS token FROM text_lines"""
+TEXT_LINE_SCAN_SQL = "SELECT value FROM text_lines"
+TOKENIZE_LINES_SQL = TOKENS_SQL
+WORD_COUNT_SQL = f"SELECT token AS word, count(*)::BIGINT AS n FROM ({TOKENS_SQL}) GROUP BY token"
+WORD_COUNT_LINES_SQL = f"SELECT word || ':' || CAST(n AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})"
+LINES_CONTAINING_SQL = """SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a'))::BIGINT AS n_lines FROM text_lines
+UNION ALL SELECT 'b', count(*) FILTER (WHERE contains(value, 'b'))::BIGINT FROM text_lines"""

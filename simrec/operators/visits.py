@@ -121,3 +121,51 @@ def daily_city_visits(log: DataFrame, prefix: str = "1") -> DataFrame:
     return rows.join(per_visit, key).join(users, key).join(items, key).select(
         *key, "n_rows", "n_visits", "n_users", "n_items"
     )
+
+
+# Reference SQL (DuckDB, tables as views named after them) for tests of these operators.
+
+# A row's city and listing number under the strict parsing rules, or null.
+CITY_SQL = "CASE WHEN regexp_full_match(cityId, '[+-]?[0-9]+') THEN try_cast(cityId AS INTEGER) END"
+ITEM_SQL = (
+    "CASE WHEN regexp_full_match(substr(projectId, 7), '[+-]?[0-9]+([.][0-9]*)?') "
+    "THEN try_cast(regexp_extract(substr(projectId, 7), '^[+-]?[0-9]+') AS INTEGER) END"
+)
+
+
+def visits_cte_sql(where: str = "TRUE") -> str:
+    """`WITH proj AS (...), visits AS (...)`: projected rows and distinct visits of accesslog rows matching `where`."""
+    return f"""WITH proj AS (
+  SELECT * FROM (
+    SELECT userId AS user_id, {CITY_SQL} AS city_id, {ITEM_SQL} AS item_id, log_date
+    FROM accesslog WHERE starts_with(projectId, '1') AND ({where})
+  ) WHERE city_id IS NOT NULL AND item_id IS NOT NULL
+), visits AS (SELECT DISTINCT user_id, city_id, item_id FROM proj)
+"""
+
+
+WINDOW_SQL = "log_date BETWEEN DATE '2026-11-10' AND DATE '2026-11-20'"
+
+LOG_PREFIX_FILTER_SQL = "SELECT * FROM accesslog WHERE starts_with(projectId, '1')"
+VISIT_PROJECTION_SQL = visits_cte_sql() + "SELECT user_id, city_id, item_id, log_date FROM proj"
+DISTINCT_VISITS_SQL = visits_cte_sql() + "SELECT * FROM visits"
+DISTINCT_USERS_SQL = visits_cte_sql() + "SELECT user_id, count(*)::BIGINT AS n_items FROM visits GROUP BY user_id"
+DISTINCT_ITEMS_SQL = visits_cte_sql() + "SELECT DISTINCT city_id, item_id FROM visits"
+LOG_ROW_OUTCOMES_SQL = f"""SELECT outcome, count(*)::BIGINT AS n FROM (
+  SELECT CASE WHEN projectId IS NULL OR NOT starts_with(projectId, '1') THEN 'filtered'
+              WHEN ({ITEM_SQL}) IS NULL THEN 'bad_item'
+              WHEN ({CITY_SQL}) IS NULL THEN 'bad_city' ELSE 'kept' END AS outcome
+  FROM accesslog) GROUP BY outcome"""
+LATE_ROWS_SQL = """SELECT DISTINCT requestId, log_date, ts, (log_date - CAST(ts AS DATE))::INTEGER AS lag_days
+FROM accesslog WHERE log_date <> CAST(ts AS DATE)"""
+DUPLICATE_DELIVERIES_SQL = """SELECT requestId, count(*)::BIGINT AS n_rows, count(DISTINCT log_date)::BIGINT AS n_days,
+  min(log_date) AS first_day, max(log_date) AS last_day FROM accesslog GROUP BY requestId HAVING count(*) > 1"""
+DAILY_CITY_VISITS_SQL = visits_cte_sql() + """SELECT log_date, city_id, count(*)::BIGINT AS n_rows,
+  count(DISTINCT (user_id, item_id))::BIGINT AS n_visits,
+  (count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_users,
+  count(DISTINCT item_id)::BIGINT AS n_items
+FROM proj GROUP BY log_date, city_id"""
+LOG_TRAILING_WINDOW_SQL = f"SELECT * FROM accesslog WHERE {WINDOW_SQL}"
+LOG_WINDOW_COMPLETENESS_SQL = """SELECT CAST(d AS DATE) AS log_date, count(a.log_date)::BIGINT AS n_rows, count(a.log_date) > 0 AS present
+FROM range(TIMESTAMP '2026-11-10', TIMESTAMP '2026-11-21', INTERVAL 1 DAY) t(d)
+LEFT JOIN accesslog a ON a.log_date = CAST(d AS DATE) GROUP BY 1"""

@@ -116,7 +116,7 @@ def train_item_factors(
     rank: int = DIM,
     by: tuple[str, ...] = (),
     block: int = 48,
-    tol: float = 1e-8,
+    tol: float = 1e-7,
     max_iter: int = 150,
     value_tol: float | None = None,
     drop_below: float = 1e-6,

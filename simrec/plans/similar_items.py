@@ -40,6 +40,7 @@ from simrec.operators.covisit import (
 from simrec.operators.latent import DIM, factor_dot, normalize_rows, train_item_factors
 from simrec.operators.ranking import city_candidates, top_n, with_factors
 from simrec.operators.visits import ITEM, distinct_visits
+from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days
 
 log = logging.getLogger(__name__)
@@ -78,6 +79,11 @@ def rank_similar_items(
     """
     by = list(by)
     sigma: dict = {}
+    checkpoint_dir(visits.sparkSession)
+    # The visits feed the pair counts, the anchors, the item list and the SVD:
+    # materialise them once (reliable checkpoint, so lost executors do not
+    # send the plan back to the raw log).
+    visits = visits.select(*by, "user_id", *ITEM).checkpoint(eager=True)
     if factors is None:
         res = train_item_factors(visits, rank=rank, by=tuple(by), **(svd_options or {}))
         factors, sigma = res.factors, res.sigma

@@ -2,18 +2,18 @@
 
 * Distinct visitors per item use mergeable HyperLogLog sketches
   (`hll_sketch_agg`), so per-day or per-part sketches can be unioned later.
-* Same-city Jaccard uses MinHash: for each of K hash functions every item
-  keeps the minimum hash of its visitors (a grouped min with map-side
-  combining). Two items collide under a hash function with probability equal
-  to their Jaccard similarity, so the number of collisions over K is an
-  unbiased estimate. Collisions are found by joining items on
-  (city, hash function, min hash), which only ever pairs items that share a
-  visitor; pairs never sharing one are never formed.
+* Same-city Jaccard uses bottom-k sketches: each item keeps the k smallest
+  hashes of its visitors (a windowed limit that Spark applies per task before
+  the shuffle, so a popular item never gathers all its visitors in one
+  place). Pairs are found by joining sketch entries on (city, hash), so only
+  items sharing a sketched visitor are ever paired. The estimate compares the
+  two sketches below the smaller of their cut-offs; it is exact when both
+  items have at most k visitors and a k-sample estimate otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simrec.operators.covisit import user_key
@@ -21,7 +21,7 @@ from simrec.operators.ranking import top_n
 from simrec.operators.visits import ITEM, distinct_visits
 
 HLL_LG_K = 14
-MINHASH_K = 256
+SKETCH_K = 256
 
 
 def approx_item_visitors(visits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -41,23 +41,37 @@ def merge_visitor_sketches(parts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return merged.select(*ITEM, F.greatest(F.lit(1), F.hll_sketch_estimate("sketch")).cast("bigint").alias("est_visitors"))
 
 
-def minhash_signatures(visits: DataFrame, k: int = MINHASH_K) -> DataFrame:
-    """city_id, item_id, h (hash function index), m (minimum user hash)."""
-    exploded = visits.select(*ITEM, user_key().alias("_u"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("h"))
-    return exploded.groupBy(*ITEM, "h").agg(F.min(F.xxhash64("_u", "h")).alias("m"))
-
-
-def approx_same_city_jaccard(visits: DataFrame, k: int = MINHASH_K, min_estimate: float = 0.0) -> DataFrame:
-    """city_id, a_item_id, b_item_id, est_jaccard for same-city pairs with at least one MinHash collision."""
-    sig = minhash_signatures(visits, k)
-    a = sig.select("city_id", "h", "m", F.col("item_id").alias("a_item_id"))
-    b = sig.select("city_id", "h", "m", F.col("item_id").alias("b_item_id"))
-    hits = a.join(b, ["city_id", "h", "m"]).where(F.col("a_item_id") < F.col("b_item_id"))
-    est = hits.groupBy("city_id", "a_item_id", "b_item_id").agg((F.count(F.lit(1)) / F.lit(float(k))).alias("est_jaccard"))
-    return est.where(F.col("est_jaccard") >= min_estimate) if min_estimate > 0 else est
-
-
-def approx_similar_items(visits: DataFrame, n: int = 10, k: int = MINHASH_K) -> DataFrame:
+def bottom_k_sketches(visits: DataFrame, k: int = SKETCH_K) -> DataFrame:
+    """city_id, item_id, s (sorted k smallest visitor hashes), n (visitor count)."""
+    hashed = visits.select(*ITEM, F.xxhash64(user_key()).alias("h"))
+    w = Window.partitionBy(*ITEM).orderBy("h")
+    kept = hashed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    sketches = kept.groupBy(*ITEM).agg(F.array_sort(F.collect_list("h")).alias("s"))
+    counts = visits.groupBy(*ITEM).agg(F.count(F.lit(1)).alias("n"))
+    return sketches.join(counts, ITEM)
+
+
+def approx_same_city_jaccard(visits: DataFrame, k: int = SKETCH_K, min_estimate: float = 0.0) -> DataFrame:
+    """city_id, a_item_id, b_item_id, est_jaccard for same-city pairs sharing a sketched visitor."""
+    sk = bottom_k_sketches(visits, k)
+    entries = sk.select(*ITEM, F.explode("s").alias("h"))
+    a = entries.select("city_id", "h", F.col("item_id").alias("a_item_id"))
+    b = entries.select("city_id", "h", F.col("item_id").alias("b_item_id"))
+    pairs = a.join(b, ["city_id", "h"]).where(F.col("a_item_id") < F.col("b_item_id")).select(
+        "city_id", "a_item_id", "b_item_id").distinct()
+    sa = sk.select("city_id", F.col("item_id").alias("a_item_id"), F.col("s").alias("sa"), F.col("n").alias("na"))
+    sb = sk.select("city_id", F.col("item_id").alias("b_item_id"), F.col("s").alias("sb"), F.col("n").alias("nb"))
+    p = pairs.join(sa, ["city_id", "a_item_id"]).join(sb, ["city_id", "b_item_id"])
+    # A complete sketch has no cut-off; a truncated one is cut at its largest hash.
+    cut = F.least(F.when(F.col("na") > k, F.element_at("sa", -1)), F.when(F.col("nb") > k, F.element_at("sb", -1)))
+    below_a = F.filter("sa", lambda x: cut.isNull() | (x <= cut))
+    below_b = F.filter("sb", lambda x: cut.isNull() | (x <= cut))
+    est = F.size(F.array_intersect(below_a, below_b)) / F.size(F.array_union(below_a, below_b))
+    out = p.select("city_id", "a_item_id", "b_item_id", est.cast("double").alias("est_jaccard"))
+    return out.where(F.col("est_jaccard") >= min_estimate) if min_estimate > 0 else out.where(F.col("est_jaccard") > 0)
+
+
+def approx_similar_items(visits: DataFrame, n: int = 10, k: int = SKETCH_K) -> DataFrame:
     """Up to n same-city neighbours per item ranked by estimated Jaccard, ties by rec_item_id."""
     est = approx_same_city_jaccard(visits, k)
     both = est.select("city_id", F.col("a_item_id").alias("item_id"), F.col("b_item_id").alias("rec_item_id"), "est_jaccard").unionByName(
@@ -76,9 +90,9 @@ def approx_item_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_jaccard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Pairs estimated at 0.15 or more: far above the 0.05 floor and far below 0.3 at K = 256.
+    # Pairs estimated at 0.15 or more: far above the 0.05 floor and far below 0.3 with k = 256.
     return approx_same_city_jaccard(_visits(spark, data_dir), min_estimate=0.15)
 
 
 def approx_similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_similar_items(_visits(spark, data_dir), k=512)
+    return approx_similar_items(_visits(spark, data_dir))

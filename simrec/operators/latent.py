@@ -122,6 +122,7 @@ def train_item_factors(
     drop_below: float = 1e-6,
     checkpoint_every: int = 4,
     full_basis_items: int = 128,
+    shifted: bool = True,
 ) -> SvdResult:
     """Top-`rank` right singular vectors of each group's 0/1 visit matrix.
 
@@ -135,6 +136,11 @@ def train_item_factors(
     `checkpoint_every` iterations, so a lost executor recomputes at most that
     many iterations. A group with at most `full_basis_items` items uses a
     basis as wide as its item count, which makes one iteration exact.
+
+    The basis vectors are plain double columns q0..q{b-1}, so both sparse
+    products are built-in grouped sums. The visits are kept twice, hash
+    partitioned by item and by user, so each product shuffles only its
+    aggregate.
     """
     spark = visits.sparkSession
     checkpoint_dir(spark)
@@ -142,9 +148,12 @@ def train_item_factors(
     if not by:
         visits = visits.withColumn(_GROUP, F.lit(0))
         by = [_GROUP]
-    v = visits.select(*by, user_key().alias(UKEY), *ITEM).checkpoint(eager=True)
+    n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = visits.select(*by, user_key().alias(UKEY), *ITEM)
+    v_item = v.repartition(n_part, *by, *ITEM).checkpoint(eager=True)
+    v_user = v.repartition(n_part, *by, UKEY).checkpoint(eager=True)
 
-    sizes = v.groupBy(*by).agg(
+    sizes = v_item.groupBy(*by).agg(
         F.countDistinct(*ITEM).alias("n_items"), F.countDistinct(UKEY).alias("n_users")
     ).collect()
     plan = {}
@@ -152,20 +161,22 @@ def train_item_factors(
         g = _group_key(r, by)
         n_items, n_users = int(r["n_items"]), int(r["n_users"])
         full = n_items <= max(block, full_basis_items)
-        plan[g] = dict(
-            b=n_items if full else block,
-            k=min(rank, n_items, n_users),
-            full=full,
-        )
+        plan[g] = dict(b=n_items if full else block, k=min(rank, n_items, n_users), full=full)
     if not plan:
         empty = v.select(*by, *ITEM, F.array().cast("array<double>").alias("factors")).limit(0)
         return SvdResult(_drop_group(empty, by, visits), {}, 0)
 
-    bsizes = spark.createDataFrame([(*g, p["b"]) for g, p in plan.items()], schema=_schema_of(v, by) + "_b int")
-    items = v.select(*by, *ITEM).distinct().join(bsizes, by)
-    hashed = F.xxhash64(*[F.col(c) for c in by], *[F.col(c) for c in ITEM], F.col("j"))
-    q_long = items.select(*by, *ITEM, F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("j")).select(
-        *by, *ITEM, "j", (hashed.cast("double") / F.lit(float(2**63))).alias("q")
+    width = max(p["b"] for p in plan.values())
+    qs, ys, zs = ([f"{c}{j}" for j in range(width)] for c in "qyz")
+    b_of = F.lit(0)
+    for g, p in plan.items():
+        b_of = F.when(_match(by, g), F.lit(p["b"])).otherwise(b_of)
+    items = v_item.select(*by, *ITEM).distinct()
+    hashed = [F.xxhash64(*[F.col(c) for c in by], *[F.col(c) for c in ITEM], F.lit(j)) for j in range(width)]
+    q = items.select(
+        *by, *ITEM,
+        *[F.when(b_of > j, h.cast("double") / F.lit(float(2**63))).otherwise(F.lit(0.0)).alias(qs[j])
+          for j, h in enumerate(hashed)],
     )
 
     state = {g: {} for g in plan}
@@ -173,62 +184,74 @@ def train_item_factors(
     it = 0
     while True:
         it += 1
-        y = v.join(q_long, by + ITEM).groupBy(*by, UKEY, "j").agg(F.sum("q").alias("y"))
-        z = v.join(y, by + [UKEY, ]).groupBy(*by, *ITEM, "j").agg(F.sum("y").alias("z"))
-        qz = q_long.join(z, by + ITEM + ["j"])
-        wide = (
-            qz.groupBy(*by, *ITEM)
-            .agg(F.array_sort(F.collect_list(F.struct("j", "q", "z"))).alias("_e"))
-            .select(*by, *ITEM, F.col("_e.q").alias("q"), F.col("_e.z").alias("z"))
-        )
+        y = v_item.join(q, by + ITEM).groupBy(*by, UKEY).agg(*[F.sum(qs[j]).alias(ys[j]) for j in range(width)])
+        z = v_user.join(y, by + [UKEY]).groupBy(*by, *ITEM).agg(*[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
+        wide = q.join(z, by + ITEM)
         if it % checkpoint_every == 0:
             wide = wide.checkpoint(eager=True)
         else:
             wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
-        grams = _gram(wide, by)
-        q_long.unpersist()
+        grams = _gram(wide, by, qs, zs)
         if previous is not None:
             previous.unpersist()
         previous = wide
         done = True
         for g, p in plan.items():
-            m, h, s = grams[g]
+            m, h, s_ = grams[g]
             theta, w = _ritz(m, h)
             st = state[g]
             k = p["k"]
             if "w" in st and not st.get("converged"):
                 if value_tol is not None:
-                    prev = st["theta"][:k]
-                    cur = theta[:k]
+                    prev, cur = st["theta"][:k], theta[:k]
                     change = float(np.max(np.abs(cur - prev) / np.maximum(np.abs(cur), 1e-300))) if k else 0.0
                     st["converged"] = change < value_tol
                 else:
-                    rest = st["w"][:, k:]
-                    e = rest.T @ st["h"] @ st["t"] @ w[:, :k]
+                    # Q_t^T Q_{t+1} = (H - cM) T for the shifted basis (M = I after the first step).
+                    e = st["w"][:, k:].T @ (st["h"] - st["shift"] * st["m"]) @ st["t"] @ w[:, :k]
                     change = float(np.linalg.norm(e, 2)) if e.size else 0.0
                     st["converged"] = change < tol
                 st["change"] = change
             if p["full"] or k == 0:
                 st["converged"] = True
-            st.update(theta=theta, w=w, h=h, t=_whiten(s, 1e-20))
+            # Next basis from the shifted operator (G - cI) Q: with c half the
+            # smallest Ritz value, the unwanted part of the spectrum shrinks
+            # faster relative to the top k. Its Gram follows from M, H and S.
+            shift = max(float(theta[-1]), 0.0) / 2.0 if shifted and not p["full"] else 0.0
+            s_shift = s_ - shift * (h + h.T) + shift * shift * m
+            st.update(theta=theta, w=w, h=h, m=m, shift=shift, t=_whiten(s_shift, 1e-20))
             done = done and st.get("converged", False)
         log.info("svd iteration %d: %s", it, {g: st.get("change") for g, st in state.items()})
         if done or it >= max_iter:
             break
-        q_long = _next_basis(wide, by, {g: st["t"] for g, st in state.items()}).persist(StorageLevel.MEMORY_AND_DISK)
+        q = _apply(wide, by, {g: _pad(st["t"], width) for g, st in state.items()}, zs, qs,
+                   shifts={g: st["shift"] for g, st in state.items()})
 
     sigma, rot = {}, {}
     for g, p in plan.items():
         st = state[g]
-        theta = st["theta"][: p["k"]]
-        sv = np.sqrt(np.clip(theta, 0.0, None))
+        sv = np.sqrt(np.clip(st["theta"][: p["k"]], 0.0, None))
         sigma[g] = [float(x) for x in sv]
         keep = int(np.sum(sv > drop_below * sv[0])) if sv.size and sv[0] > 0 else 0
         rot[g] = st["w"][:, :keep]
-    factors = _project(wide, by, rot)
+    factors = _apply(wide, by, rot, qs, None)
     return SvdResult(_drop_group(factors, by, visits), sigma, it)
 
 
+def _match(by: list[str], g: tuple):
+    cond = F.lit(True)
+    for c, val in zip(by, g):
+        cond = cond & (F.col(c) == F.lit(val))
+    return cond
+
+
+def _pad(t: np.ndarray, width: int) -> np.ndarray:
+    """A change of basis padded to `width` x `width` with zeros (unused rows and columns)."""
+    out = np.zeros((width, width))
+    out[: t.shape[0], : t.shape[1]] = t
+    return out
+
+
 def _schema_of(df: DataFrame, by: list[str]) -> str:
     types = dict(df.dtypes)
     return "".join(f"{c} {types[c]}, " for c in by)
@@ -238,23 +261,19 @@ def _drop_group(df: DataFrame, by: list[str], visits: DataFrame) -> DataFrame:
     return df.drop(_GROUP) if by == [_GROUP] else df
 
 
-def _gram(wide: DataFrame, by: list[str]) -> dict:
+def _gram(wide: DataFrame, by: list[str], qs: list[str], zs: list[str]) -> dict:
     """Per group: Q^T Q, Q^T Z and Z^T Z, summed per partition in NumPy and across partitions by Spark."""
-    types = dict(wide.dtypes)
-    out_schema = "".join(f"{c} {types[c]}, " for c in by) + "kind string, j int, l int, value double"
+    out_schema = _schema_of(wide, by) + "kind string, j int, l int, value double"
 
     def partial(batches):
         acc = {}
         for pdf in batches:
             for g, sub in pdf.groupby(by, sort=False, dropna=False):
                 g = g if isinstance(g, tuple) else (g,)
-                q = np.vstack(sub["q"].to_numpy())
-                z = np.vstack(sub["z"].to_numpy())
+                q = sub[qs].to_numpy(dtype=float)
+                z = sub[zs].to_numpy(dtype=float)
                 parts = (q.T @ q, q.T @ z, z.T @ z)
-                if g in acc:
-                    acc[g] = tuple(a + b for a, b in zip(acc[g], parts))
-                else:
-                    acc[g] = parts
+                acc[g] = tuple(a + b for a, b in zip(acc[g], parts)) if g in acc else parts
         for g, mats in acc.items():
             for kind, mat in zip(("M", "H", "S"), mats):
                 jj, ll = np.indices(mat.shape)
@@ -265,68 +284,55 @@ def _gram(wide: DataFrame, by: list[str]) -> dict:
                 yield frame[[*by, "kind", "j", "l", "value"]]
 
     rows = (
-        wide.mapInPandas(partial, out_schema)
+        wide.select(*by, *qs, *zs).mapInPandas(partial, out_schema)
         .groupBy(*by, "kind", "j", "l")
         .agg(F.sum("value").alias("value"))
         .collect()
     )
-    mats = {}
+    width = len(qs)
+    result = {}
     for r in rows:
         g = _group_key(r, by)
-        mats.setdefault(g, {}).setdefault(r["kind"], []).append((r["j"], r["l"], r["value"]))
-    result = {}
-    for g, kinds in mats.items():
-        out = []
-        for kind in ("M", "H", "S"):
-            entries = kinds[kind]
-            n = 1 + max(max(e[0], e[1]) for e in entries)
-            mat = np.zeros((n, n))
-            for j, l, val in entries:
-                mat[j, l] = val
-            out.append(mat)
-        result[g] = tuple(out)
-    return result
-
-
-def _apply(wide: DataFrame, by: list[str], mats: dict, source: str, long_out: bool) -> DataFrame:
-    """Multiply each item's `source` array by its group's small matrix, in NumPy per batch."""
-    types = dict(wide.dtypes)
-    head = "".join(f"{c} {types[c]}, " for c in by) + "city_id int, item_id int, "
-    schema = head + ("j int, q double" if long_out else "factors array<double>")
+        mats = result.setdefault(g, {k: np.zeros((width, width)) for k in ("M", "H", "S")})
+        mats[r["kind"]][r["j"], r["l"]] = r["value"]
+    return {g: (m["M"], m["H"], m["S"]) for g, m in result.items()}
+
+
+def _apply(wide: DataFrame, by: list[str], mats: dict, source: list[str], target: list[str] | None,
+           shifts: dict | None = None) -> DataFrame:
+    """Multiply each item's `source` columns by its group's small matrix, in NumPy per batch.
+
+    The result goes to the `target` columns, or to a `factors` array when no
+    target is given (then the matrix may have fewer columns). With `shifts`,
+    the group's shift times the matching q columns is first subtracted.
+    """
+    head = _schema_of(wide, by) + "city_id int, item_id int"
+    shifts = shifts or {}
+    base = [c.replace("z", "q", 1) for c in source]
+    cols = list(dict.fromkeys([*source, *base])) if shifts else source
+    schema = head + (", " + ", ".join(f"{c} double" for c in target) if target else ", factors array<double>")
 
     def run(batches):
         for pdf in batches:
             for g, sub in pdf.groupby(by, sort=False, dropna=False):
                 g = g if isinstance(g, tuple) else (g,)
                 mat = mats[g]
-                x = np.vstack(sub[source].to_numpy()) @ mat
-                if long_out:
-                    n, b = x.shape
-                    frame = pd.DataFrame({
-                        "city_id": np.repeat(sub["city_id"].to_numpy(), b).astype("int32"),
-                        "item_id": np.repeat(sub["item_id"].to_numpy(), b).astype("int32"),
-                        "j": np.tile(np.arange(b, dtype="int32"), n),
-                        "q": x.ravel(),
-                    })
+                x = sub[source].to_numpy(dtype=float)
+                if shifts.get(g):
+                    x = x - shifts[g] * sub[base].to_numpy(dtype=float)
+                x = x[:, : mat.shape[0]] @ mat
+                frame = pd.DataFrame({"city_id": sub["city_id"].to_numpy().astype("int32"),
+                                      "item_id": sub["item_id"].to_numpy().astype("int32")})
+                if target:
+                    for j, c in enumerate(target):
+                        frame[c] = x[:, j]
                 else:
-                    frame = pd.DataFrame({
-                        "city_id": sub["city_id"].to_numpy().astype("int32"),
-                        "item_id": sub["item_id"].to_numpy().astype("int32"),
-                        "factors": list(x),
-                    })
+                    frame["factors"] = list(x)
                 for c, val in zip(by, g):
                     frame.insert(0, c, val)
                 yield frame
 
-    return wide.mapInPandas(run, schema)
-
-
-def _next_basis(wide: DataFrame, by: list[str], transforms: dict) -> DataFrame:
-    return _apply(wide, by, transforms, "z", long_out=True)
-
-
-def _project(wide: DataFrame, by: list[str], rotations: dict) -> DataFrame:
-    return _apply(wide, by, rotations, "q", long_out=False)
+    return wide.select(*by, *ITEM, *cols).mapInPandas(run, schema)
 
 
 def spectrum(visits: DataFrame, k: int = 10, approx: bool = False) -> DataFrame:

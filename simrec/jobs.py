@@ -366,6 +366,13 @@ def similar_items_backfill(spark, data_dir, first=BACKFILL_FIRST, last=BACKFILL_
     return si.backfill(access_log(spark, data_dir), first, last, WINDOW_DAYS)
 
 
+def list_churn(spark, data_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST):
+    """Day-over-day change of every anchor's list across the backfill range."""
+    out = work_dir(spark, "backfill")
+    si.backfill(access_log(spark, data_dir), first, last, WINDOW_DAYS).write.mode("overwrite").parquet(out)
+    return si.list_churn(spark.read.parquet(out))
+
+
 def stage_counts(spark, data_dir, as_of=RUN_DATE):
     return si.stage_counts(window_visits(spark, data_dir, as_of))
 

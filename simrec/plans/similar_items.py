@@ -206,6 +206,29 @@ def backfill(log_df: DataFrame, first_as_of, last_as_of, days: int = 11, **optio
     return r.ranked.select("as_of", *RANKED)
 
 
+def list_churn(ranked: DataFrame) -> DataFrame:
+    """How each anchor's list changed from one run date to the next.
+
+    `ranked` holds the ranked rows of several run dates (as_of plus the
+    ranking columns). For every run date that has the previous day's run in
+    the input, and every anchor listed on either day: n_added entries new in
+    the list, n_dropped entries gone, n_moved entries kept at another rank and
+    n_same entries kept at the same rank.
+    """
+    cur = ranked.select("as_of", *ITEM, "rec_item_id", F.col("rank").alias("rank_now"))
+    prev = ranked.select(F.date_add("as_of", 1).alias("as_of"), *ITEM, "rec_item_id", F.col("rank").alias("rank_before"))
+    dates = ranked.select("as_of").distinct()
+    both_days = dates.join(dates.select(F.date_add("as_of", 1).alias("as_of")), "as_of")
+    joined = cur.join(prev, ["as_of", *ITEM, "rec_item_id"], "full").join(both_days, "as_of", "left_semi")
+    now, before = F.col("rank_now"), F.col("rank_before")
+    return joined.groupBy("as_of", *ITEM).agg(
+        F.count_if(before.isNull()).alias("n_added"),
+        F.count_if(now.isNull()).alias("n_dropped"),
+        F.count_if(now.isNotNull() & before.isNotNull() & (now != before)).alias("n_moved"),
+        F.count_if(now == before).alias("n_same"),
+    )
+
+
 def stage_counts(visits: DataFrame) -> DataFrame:
     """stage, n: distinct visits, directed similarity entries (cross-city), anchors and published keys."""
     pairs = covisit_counts(visits)
@@ -230,5 +253,5 @@ def log_stage_counts(counts: DataFrame) -> dict:
 
 __all__ = [
     "Ranking", "rank_similar_items", "recommendation_lists", "json_records", "window_visits",
-    "similar_items", "backfill", "backfill_visits", "stage_counts", "log_stage_counts", "user_key", "UKEY",
+    "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts", "user_key", "UKEY",
 ]

@@ -90,3 +90,14 @@ def test_lists_have_bounded_length_and_no_cross_city(spark, golden):
     assert all(row["item_id"] != row["rec_item_id"] for row in rows)
     lens = r.ranked.groupBy("item_id").count().agg(F.max("count")).first()[0]
     assert lens <= 10
+
+
+def test_list_churn(spark):
+    import datetime as dt
+
+    d1, d2, d3 = dt.date(2026, 11, 12), dt.date(2026, 11, 13), dt.date(2026, 11, 15)
+    rows = [(d1, 1, 1, 1, 5), (d1, 1, 1, 2, 6), (d1, 1, 1, 3, 7), (d2, 1, 1, 1, 6), (d2, 1, 1, 2, 5), (d2, 1, 1, 3, 7),
+            (d2, 1, 1, 4, 8), (d1, 1, 2, 1, 9), (d3, 1, 1, 1, 5)]
+    ranked = spark.createDataFrame(rows, "as_of date, city_id int, item_id int, rank int, rec_item_id int")
+    got = {(r["as_of"], r["item_id"]): tuple(r)[3:] for r in si.list_churn(ranked).collect()}
+    assert got == {(d2, 1): (1, 0, 2, 1), (d2, 2): (0, 1, 0, 0)}

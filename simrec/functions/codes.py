@@ -69,7 +69,7 @@ def serving_key(city_id, item_id, prefix: str = SERVING_PREFIX) -> Column:
     )
 
 
-# Reference SQL (DuckDB) for the code and key functions over the access log.
+# Expected-result SQL (DuckDB) for the code and key functions over the access log.
 DECODE_ITEM_ID_SQL = """SELECT DISTINCT projectId,
   CASE WHEN regexp_full_match(substr(projectId, 7), '[+-]?[0-9]+([.][0-9]*)?')
        THEN try_cast(regexp_extract(substr(projectId, 7), '^[+-]?[0-9]+') AS INTEGER) END AS item_id

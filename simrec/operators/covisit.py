@@ -171,7 +171,7 @@ def user_pair_load(visits: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the co-visit operators over the whole log.
+# Expected-result SQL (DuckDB) for the co-visit operators over the whole log.
 
 _COUNTS_CTE = """, counts AS (SELECT city_id, item_id, count(*)::BIGINT AS n FROM visits GROUP BY city_id, item_id),
 pairs AS (

@@ -346,7 +346,7 @@ def spectrum(visits: DataFrame, k: int = 10, approx: bool = False) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(values)], schema)
 
 
-# Reference SQL (DuckDB) for factor algebra on supplied factors.
+# Expected-result SQL (DuckDB) for factor algebra on supplied factors.
 NORMALIZED_FACTORS_SQL = """SELECT city_id, item_id,
   CASE WHEN sqrt(list_sum(list_transform(factors, lambda x: x * x))) < 1e-9 THEN list_transform(factors, lambda x: 0.0::DOUBLE)
        ELSE list_transform(factors, lambda x: x / sqrt(list_sum(list_transform(factors, lambda y: y * y)))) END AS factors

@@ -96,7 +96,7 @@ def hybrid_scores(visits: DataFrame, factors: DataFrame, dim: int = DIM) -> Data
     return scored.select(*ITEM, "rec_item_id", hybrid_score().alias("score"), tier().alias("tier"))
 
 
-# Reference SQL (DuckDB): the direct, quadratic composition of candidates, scores and ranks.
+# Expected-result SQL (DuckDB): the direct, quadratic composition of candidates, scores and ranks.
 
 
 def ranking_cte_sql(where: str = "TRUE") -> str:

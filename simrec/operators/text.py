@@ -39,7 +39,7 @@ def lines_containing(lines: DataFrame, needles: tuple[str, ...] = ("a", "b"), co
     return counted.select(F.inline(pairs)).select("needle", F.col("n_lines").cast("bigint"))
 
 
-# Reference SQL (DuckDB) for the text job.
+# Expected-result SQL (DuckDB) for the text job.
 TOKENS_SQL = """SELECT unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
   ELSE string_split(rtrim(value, ' '), ' ') END) AS token FROM text_lines"""
 TEXT_LINE_SCAN_SQL = "SELECT value FROM text_lines"

@@ -123,7 +123,7 @@ def daily_city_visits(log: DataFrame, prefix: str = "1") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views named after them) for tests of these operators.
+# Expected-result SQL (DuckDB, tables as views named after them) for tests of these operators.
 
 # A row's city and listing number under the strict parsing rules, or null.
 CITY_SQL = "CASE WHEN regexp_full_match(cityId, '[+-]?[0-9]+') THEN try_cast(cityId AS INTEGER) END"

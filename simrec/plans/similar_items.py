@@ -175,7 +175,8 @@ def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11)
     """Distinct visits of every run date's own window, tagged with `as_of`.
 
     A row delivered on day d belongs to the runs d+1 .. d+days. Each run date
-    must find rows on all its window days.
+    must find rows on all its window days (checked on the distinct delivery
+    days, a bounded set).
     """
     first, last = dt.date.fromisoformat(str(first_as_of)), dt.date.fromisoformat(str(last_as_of))
     lo, hi = window_days(first, days)[0], window_days(last, days)[-1]
@@ -191,8 +192,10 @@ def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11)
             lambda d: (d >= F.lit(first)) & (d <= F.lit(last)),
         )
     )
-    tagged = scoped.select("*", as_of.alias("as_of"))
-    return distinct_visits(tagged, by=("as_of",))
+    # Deduplicate within each delivery day first, so only distinct daily
+    # visits are copied to the run dates whose windows contain that day.
+    daily = distinct_visits(scoped, by=("log_date",))
+    return daily.select(as_of.alias("as_of"), "user_id", *ITEM).dropDuplicates()
 
 
 def backfill(log_df: DataFrame, first_as_of, last_as_of, days: int = 11, **options) -> DataFrame:

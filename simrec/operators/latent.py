@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from simrec.operators.covisit import UKEY, covisit_cte_sql, user_key
+from simrec.operators.skew import SALT, copy_to_salts, salt_counts, salted_sides
 from simrec.operators.visits import ITEM
 from simrec.session import checkpoint_dir
 
@@ -123,6 +124,7 @@ def train_item_factors(
     checkpoint_every: int = 4,
     full_basis_items: int = 128,
     shifted: bool = True,
+    hot_key_visits: int = 200_000,
 ) -> SvdResult:
     """Top-`rank` right singular vectors of each group's 0/1 visit matrix.
 
@@ -140,7 +142,8 @@ def train_item_factors(
     The basis vectors are plain double columns q0..q{b-1}, so both sparse
     products are built-in grouped sums. The visits are kept twice, hash
     partitioned by item and by user, so each product shuffles only its
-    aggregate.
+    aggregate. An item or user with more than `hot_key_visits` visits is
+    split over several sub-keys, so no task holds all of its visits.
     """
     spark = visits.sparkSession
     checkpoint_dir(spark)
@@ -150,8 +153,22 @@ def train_item_factors(
         by = [_GROUP]
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = visits.select(*by, user_key().alias(UKEY), *ITEM)
-    v_item = v.repartition(n_part, *by, *ITEM).checkpoint(eager=True)
-    v_user = v.repartition(n_part, *by, UKEY).checkpoint(eager=True)
+    # Two copies of the visits, placed once: by item (with hot items split
+    # into sub-keys by user hash) and by user (hot users split by item hash).
+    # Each iteration then moves only the small Q and Y tables, copied to the
+    # sub-keys of hot keys, and pre-aggregated sums.
+    item_salts = salt_counts(
+        v.groupBy(*by, *ITEM).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > hot_key_visits),
+        by + ITEM, F.col("d"), hot_key_visits)
+    user_salts = salt_counts(
+        v.groupBy(*by, UKEY).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > hot_key_visits),
+        by + [UKEY], F.col("d"), hot_key_visits)
+    v_item, item_side = salted_sides(v, None, by + ITEM, item_salts, [UKEY])
+    v_item = v_item.repartition(n_part, *by, *ITEM, SALT).checkpoint(eager=True)
+    v_user, user_side = salted_sides(v, None, by + [UKEY], user_salts, ITEM)
+    v_user = v_user.repartition(n_part, *by, UKEY, SALT).checkpoint(eager=True)
+    item_salts = item_salts.checkpoint(eager=True)
+    user_salts = user_salts.checkpoint(eager=True)
 
     sizes = v_item.groupBy(*by).agg(
         F.countDistinct(*ITEM).alias("n_items"), F.countDistinct(UKEY).alias("n_users")
@@ -184,8 +201,12 @@ def train_item_factors(
     it = 0
     while True:
         it += 1
-        y = v_item.join(q, by + ITEM).groupBy(*by, UKEY).agg(*[F.sum(qs[j]).alias(ys[j]) for j in range(width)])
-        z = v_user.join(y, by + [UKEY]).groupBy(*by, *ITEM).agg(*[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
+        q_copies = copy_to_salts(q, by + ITEM, item_salts)
+        y = v_item.join(q_copies, by + ITEM + [SALT]).groupBy(*by, UKEY).agg(
+            *[F.sum(qs[j]).alias(ys[j]) for j in range(width)])
+        y_copies = copy_to_salts(y, by + [UKEY], user_salts)
+        z = v_user.join(y_copies, by + [UKEY, SALT]).groupBy(*by, *ITEM).agg(
+            *[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
         wide = q.join(z, by + ITEM)
         if it % checkpoint_every == 0:
             wide = wide.checkpoint(eager=True)

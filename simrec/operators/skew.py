@@ -24,8 +24,8 @@ def salt_counts(sizes: DataFrame, keys: list[str], work: Column, per_task: int)
 
 
 def salted_sides(
-    left: DataFrame, right: DataFrame, keys: list[str], salts: DataFrame, left_spread: list[str]
-) -> tuple[DataFrame, DataFrame]:
+    left: DataFrame, right: DataFrame | None, keys: list[str], salts: DataFrame, left_spread: list[str]
+) -> tuple[DataFrame, DataFrame | None]:
     """Both sides with a `_salt` column; join them on `keys + ['_salt']`.
 
     `salts` maps each key to its sub-key count (absent keys count as 1);
@@ -37,5 +37,11 @@ def salted_sides(
         .withColumn(SALT, F.pmod(F.xxhash64(*left_spread), n).cast("int"))
         .drop("n_salt")
     )
-    rs = right.join(salts, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).drop("n_salt")
+    rs = None if right is None else copy_to_salts(right, keys, salts)
     return ls, rs
+
+
+def copy_to_salts(right: DataFrame, keys: list[str], salts: DataFrame) -> DataFrame:
+    """`right` with a `_salt` column, each row copied once per sub-key of its key."""
+    n = F.coalesce(F.col("n_salt"), F.lit(1))
+    return right.join(salts, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1))).drop("n_salt")

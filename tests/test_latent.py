@@ -69,3 +69,17 @@ def test_normalize_rows_and_dot(spark):
     pair = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, -5.0])], "a array<double>, b array<double>")
     assert pair.select(lt.factor_dot("a", "b", 9)).first()[0] == -6.0
     assert pair.select(lt.array_dot("a", "b")).first()[0] == -6.0
+
+
+def test_hot_key_salting_changes_nothing(spark, visits_of):
+    log = {f"u{u}": [(1, (u * 7 + j) % 40) for j in range(1 + u % 6)] for u in range(80)}
+    log[None] = [(1, j) for j in range(30)]
+    visits = visits_of(log)
+    plain = lt.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10)
+    salted = lt.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10, hot_key_visits=3)
+    assert np.allclose(next(iter(plain.sigma.values())), next(iter(salted.sigma.values())), rtol=1e-9)
+    fp = {r["item_id"]: np.array(r["factors"]) for r in plain.factors.collect()}
+    fs = {r["item_id"]: np.array(r["factors"]) for r in salted.factors.collect()}
+    a = np.array([fp[i] for i in sorted(fp)])
+    b = np.array([fs[i] for i in sorted(fs)])
+    assert np.abs(a @ a.T - b @ b.T).max() < 1e-7

@@ -163,12 +163,16 @@ def train_item_factors(
     user_salts = salt_counts(
         v.groupBy(*by, UKEY).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > hot_key_visits),
         by + [UKEY], F.col("d"), hot_key_visits)
-    v_item, item_side = salted_sides(v, None, by + ITEM, item_salts, [UKEY])
-    v_item = v_item.repartition(n_part, *by, *ITEM, SALT).checkpoint(eager=True)
-    v_user, user_side = salted_sides(v, None, by + [UKEY], user_salts, ITEM)
-    v_user = v_user.repartition(n_part, *by, UKEY, SALT).checkpoint(eager=True)
     item_salts = item_salts.checkpoint(eager=True)
     user_salts = user_salts.checkpoint(eager=True)
+    # Sub-keys only on a side that has hot keys; otherwise the plain key keeps
+    # the products co-partitioned with the visits.
+    item_key = by + ITEM + ([SALT] if item_salts.count() else [])
+    user_key_cols = by + [UKEY] + ([SALT] if user_salts.count() else [])
+    v_item = salted_sides(v, None, by + ITEM, item_salts, [UKEY])[0] if SALT in item_key else v
+    v_item = v_item.repartition(n_part, *item_key).checkpoint(eager=True)
+    v_user = salted_sides(v, None, by + [UKEY], user_salts, ITEM)[0] if SALT in user_key_cols else v
+    v_user = v_user.repartition(n_part, *user_key_cols).checkpoint(eager=True)
 
     sizes = v_item.groupBy(*by).agg(
         F.countDistinct(*ITEM).alias("n_items"), F.countDistinct(UKEY).alias("n_users")
@@ -201,11 +205,11 @@ def train_item_factors(
     it = 0
     while True:
         it += 1
-        q_copies = copy_to_salts(q, by + ITEM, item_salts)
-        y = v_item.join(q_copies, by + ITEM + [SALT]).groupBy(*by, UKEY).agg(
+        q_copies = copy_to_salts(q, by + ITEM, item_salts) if SALT in item_key else q
+        y = v_item.join(q_copies, item_key).groupBy(*by, UKEY).agg(
             *[F.sum(qs[j]).alias(ys[j]) for j in range(width)])
-        y_copies = copy_to_salts(y, by + [UKEY], user_salts)
-        z = v_user.join(y_copies, by + [UKEY, SALT]).groupBy(*by, *ITEM).agg(
+        y_copies = copy_to_salts(y, by + [UKEY], user_salts) if SALT in user_key_cols else y
+        z = v_user.join(y_copies, user_key_cols).groupBy(*by, *ITEM).agg(
             *[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
         wide = q.join(z, by + ITEM)
         if it % checkpoint_every == 0:

@@ -121,16 +121,22 @@ def similarity_matrix(visits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return symmetric(item_jaccard(visits, by), "jaccard", by)
 
 
-def covisit_domain(visits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def covisit_domain(visits: DataFrame, by: tuple[str, ...] = (), per_task: int = PAIR_ITEMS_PER_TASK) -> DataFrame:
     """Items sharing a user with another item, in any city.
 
     Equal to the items of either side of the co-visit pairs, but found without
-    forming pairs: they are the items of users with at least two items.
+    forming pairs: they are the items of users with at least two items. The
+    visits of users with more than `per_task` items are spread over several
+    tasks in the join back to the visits.
     """
     by = list(by)
-    v = visits.withColumn(UKEY, user_key())
-    multi = v.groupBy(*by, UKEY).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= 2).select(*by, UKEY)
-    return v.join(multi, by + [UKEY], "left_semi").select(*by, *ITEM).distinct()
+    keys = by + [UKEY]
+    v = visits.select(*by, "user_id", *ITEM).withColumn(UKEY, user_key())
+    degree = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("d"))
+    salts = salt_counts(degree.where(F.col("d") > per_task), keys, F.col("d"), per_task)
+    multi = degree.where(F.col("d") >= 2).select(*keys)
+    ls, rs = salted_sides(v, multi, keys, salts, ITEM)
+    return ls.join(rs, keys + [SALT], "left_semi").select(*by, *ITEM).distinct()
 
 
 def eligible_anchors(visits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -73,3 +73,12 @@ def test_domain_cold_split_and_user_load(spark, visits_of):
     assert load[None] == (2, 2, 1, 0) and load["a"] == (2, 1, 1, 1)
     anchors = {(r[0], r[1]): (r[2], r[3]) for r in cv.eligible_anchors(visits).collect()}
     assert anchors == {(1, 1): (2, 1), (1, 2): (1, 1), (2, 4): (1, 0)}
+
+
+def test_domain_with_split_heavy_users_changes_nothing(spark, visits_of):
+    log = random_log(seed=9)
+    visits = visits_of(log)
+    plain = sorted(map(tuple, cv.covisit_domain(visits).collect()))
+    split = sorted(map(tuple, cv.covisit_domain(visits, per_task=2).collect()))
+    assert plain == split
+    assert set(plain) == {a for pair in brute_counts(log) for a in pair}

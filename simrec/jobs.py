@@ -395,7 +395,7 @@ def similar_items_publish(spark, data_dir, as_of=RUN_DATE, store_root: str | Non
     records = spark.read.parquet(records_path)
     store = kv.TableKeyValueStore(spark, root, initial=table(spark, data_dir, "kv_store"))
     store.upsert(records)
-    si.log_stage_counts(stage_counts(spark, data_dir, as_of))
+    si.log_stage_counts(stage_counts(spark, data_dir, as_of), published=records.count())
     return records
 
 

@@ -247,9 +247,15 @@ def stage_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-def log_stage_counts(counts: DataFrame) -> dict:
-    """Log the job's stage counts (four small rows) and return them."""
+def log_stage_counts(counts: DataFrame, published: int | None = None) -> dict:
+    """Log the job's stage counts (four small rows) and return them.
+
+    `published`, when given, is the number of records actually written and
+    replaces the count derived from the anchors.
+    """
     values = {r["stage"]: int(r["n"]) for r in counts.collect()}
+    if published is not None:
+        values["published"] = int(published)
     log.info("similar items stage counts: %s", values)
     return values
 

@@ -73,12 +73,6 @@ def normalize_rows(factors: DataFrame, col: str = "factors", eps: float = 1e-9)
     return factors.withColumn(col, scaled)
 
 
-def factor_dim(factors: DataFrame, col: str = "factors") -> int:
-    """Longest factor array (one scalar aggregate)."""
-    n = factors.agg(F.max(F.size(col))).first()[0]
-    return int(n or 0)
-
-
 @dataclass
 class SvdResult:
     """Factors per item, singular values per group key and iterations run."""

@@ -34,8 +34,6 @@ from simrec.operators.covisit import (
     jaccard,
     covisit_counts,
     symmetric,
-    user_key,
-    UKEY,
 )
 from simrec.operators.latent import DIM, factor_dot, normalize_rows, train_item_factors
 from simrec.operators.ranking import city_candidates, top_n, with_factors
@@ -262,5 +260,5 @@ def log_stage_counts(counts: DataFrame, published: int | None = None) -> dict:
 
 __all__ = [
     "Ranking", "rank_similar_items", "recommendation_lists", "json_records", "window_visits",
-    "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts", "user_key", "UKEY",
+    "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts",
 ]

@@ -101,3 +101,18 @@ def test_list_churn(spark):
     ranked = spark.createDataFrame(rows, "as_of date, city_id int, item_id int, rank int, rec_item_id int")
     got = {(r["as_of"], r["item_id"]): tuple(r)[3:] for r in si.list_churn(ranked).collect()}
     assert got == {(d2, 1): (1, 0, 2, 1), (d2, 2): (0, 1, 0, 0)}
+
+
+def test_ranking_plan_has_no_quadratic_or_python_steps(spark, golden):
+    import contextlib
+    import io
+
+    factors = spark.createDataFrame([(CITY[i], i, [0.1 * i] * 9) for i in CITY], "city_id int, item_id int, factors array<double>")
+    ranked = si.rank_similar_items(golden, factors=factors).ranked
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ranked.explain("formatted")
+    plan = buf.getvalue()
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, node
+    assert "WindowGroupLimit" in plan

@@ -59,3 +59,13 @@ def test_late_rows_and_duplicates(spark):
     assert late == {("r1", dt.date(2026, 11, 5)): 2, ("r1", dt.date(2026, 11, 6)): 3, ("r2", dt.date(2026, 11, 5)): -1}
     dup = vs.duplicate_deliveries(log).collect()
     assert [(r["requestId"], r["n_rows"], r["n_days"]) for r in dup] == [("r1", 3, 2)]
+
+
+def test_daily_city_visits_counts_the_anonymous_user_once(spark):
+    rows = [
+        (None, "1", "1000010000001", D), (None, "1", "1000010000002", D), ("7", "1", "1000010000001", D),
+        ("7", "1", "1000010000001", D), ("7", "01", "1000010000003", D), ("8", "2", "1000020000001", D),
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {r["city_id"]: tuple(r)[2:] for r in vs.daily_city_visits(log).collect()}
+    assert got == {1: (5, 4, 2, 3), 2: (1, 1, 1, 1)}

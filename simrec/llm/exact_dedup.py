@@ -40,7 +40,8 @@ def heavy_tags(tags: DataFrame, min_rows: int) -> DataFrame:
     parts = tags.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(tag, {TRACKED})").alias("summary")
     )
-    top = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED}), {MAX_HEAVY})").alias("top"))
+    # The constant key keeps partitions without rows out of the last merge.
+    top = parts.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED}), {MAX_HEAVY})").alias("top"))
     return top.select(F.explode("top").alias("t")).where(F.col("t.count") >= min_rows).select(F.col("t.item").alias("tag"))
 
 

@@ -2,7 +2,7 @@
 
 A 64-bit word holds a 4-bit selector and 60 payload bits; the selector says how
 many ids of how many bits follow. An id too wide for the narrow packings takes
-a word of its own, which holds any id below 2^60. Every `BLOCK` ids start a new
+a word of its own, which holds any id below 2^52. Every `BLOCK` ids start a new
 word and the file keeps the offset of each block, so many blocks are packed and
 unpacked together, and any range of ids can be read alone.
 
@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,9 +47,9 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, blocks = len(ids), -(-len(ids) // BLOCK)
     padded = np.zeros(blocks * BLOCK + 60, np.uint64)
     padded[:n] = ids
-    if n and int(padded.max()) >> 60:
-        raise ValueError("an id takes more than 60 bits")
-    width = np.ceil(np.log2(padded.astype(np.float64) + 1)).astype(np.uint8)
+    if int(padded.max()) >> 52:
+        raise ValueError("an id takes more than 52 bits")
+    width = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     # Selector at each position: the largest run of ids from there that all fit.
     selector = np.full(blocks * BLOCK, len(COUNTS) - 1, np.uint8)
     widest, have = width[: blocks * BLOCK].copy(), 1
@@ -179,30 +180,61 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+#: The tokenizer's own split pattern, used on Latin words; Unicode versions agree on these characters.
+_LATIN_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LAST_LATIN = "\u024f"
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable bytes for themselves, others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Known(dict):
+    """Works out the value of a missing key, once."""
+
+    def __init__(self, work_out):
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
+
+
 class WordCache:
     """Encodes texts with a byte-level BPE tokenizer, each different word once.
 
     Such a tokenizer never joins across white space except for one leading
-    space, so a text's ids are those of its words in a row. The cache starts
-    anew when it holds `most` words.
+    space, so a text's ids are those of its words in a row. New Latin words are
+    split into pieces, which are known more often, and new pieces go straight to
+    the tokenizer's merge model. The caches start anew when they hold `most` entries.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 400_000):
+    def __init__(self, tokenizer_json: str, most: int = 1_300_000):
         pre = json.loads(tokenizer_json)
         if (pre["pre_tokenizer"] or {}).get("type") != "ByteLevel" or pre["normalizer"] or pre["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("a byte-level tokenizer without normalizer or prefix space is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.most, self.known = most, {}
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        self.most, self.words, self.pieces = most, Known(self._word), Known(self._piece)
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
+    def _word(self, word: str) -> bytes:
+        if max(word) > _LAST_LATIN:
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, _LATIN_PIECES.findall(word)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [_PIECES.findall(t) for t in texts]
-        if len(self.known) > self.most:
-            self.known = {}
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
+        if len(self.words) + len(self.pieces) > self.most:
+            self.words.clear()
+            self.pieces.clear()
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, _PIECES.findall(t))), "<u4") for t in texts]
 
 
 @lru_cache(1)

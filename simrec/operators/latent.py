@@ -57,6 +57,11 @@ def factor_dot(fa, fb, dim: int = DIM) -> Column:
     return total
 
 
+def factor_length(factors: DataFrame) -> int:
+    """Length of the longest factor row, at least 1."""
+    return factors.agg(F.max(F.size("factors"))).first()[0] or 1
+
+
 def array_dot(fa, fb) -> Column:
     """Dot product of two arrays of any length (higher-order functions, not unrolled)."""
     fa = F.col(fa) if isinstance(fa, str) else fa
@@ -238,18 +243,22 @@ def train_item_factors(
             # faster relative to the top k. Its Gram follows from M, H and S.
             shift = max(float(theta[-1]), 0.0) / 2.0 if shifted and not p["full"] else 0.0
             s_shift = s_ - shift * (h + h.T) + shift * shift * m
-            st.update(theta=theta, w=w, h=h, m=m, shift=shift, t=_whiten(s_shift, 1e-20))
+            st.update(theta=theta, w=w, h=h, m=m, shift=shift, t=_pad(_whiten(s_shift, 1e-20), width))
             done = done and st.get("converged", False)
         log.info("svd iteration %d: %s", it, {g: st.get("change") for g, st in state.items()})
-        if done or it >= max_iter:
+        if done:
             break
-        q = _apply(wide, by, {g: _pad(st["t"], width) for g, st in state.items()}, zs, qs,
+        if it >= max_iter:
+            raise RuntimeError(f"the item factors did not converge in {max_iter} iterations")
+        q = _apply(wide, by, {g: st["t"] for g, st in state.items()}, zs, qs,
                    shifts={g: st["shift"] for g, st in state.items()})
 
     sigma, rot = {}, {}
     for g, p in plan.items():
         st = state[g]
-        sv = np.sqrt(np.clip(st["theta"][: p["k"]], 0.0, None))
+        sv = np.zeros(p["k"])  # a matrix of lower rank has zero singular values
+        found = st["theta"][: p["k"]]
+        sv[: len(found)] = np.sqrt(np.clip(found, 0.0, None))
         sigma[g] = [float(x) for x in sv]
         keep = int(np.sum(sv > drop_below * sv[0])) if sv.size and sv[0] > 0 else 0
         rot[g] = st["w"][:, :keep]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simrec.operators.latent import DIM, factor_dot
+from simrec.operators.latent import factor_dot, factor_length
 from simrec.operators.skew import SALT, salt_counts, salted_sides
 from simrec.operators.covisit import covisit_cte_sql
 from simrec.operators.visits import ITEM, WINDOW_SQL
@@ -83,7 +83,7 @@ def candidate_jaccard(candidates: DataFrame, same_city_jaccard: DataFrame, by: t
     )
 
 
-def hybrid_scores(visits: DataFrame, factors: DataFrame, dim: int = DIM) -> DataFrame:
+def hybrid_scores(visits: DataFrame, factors: DataFrame) -> DataFrame:
     """Every same-city candidate of every anchor with its hybrid score and tier (the full quadratic set)."""
     from simrec.operators.covisit import covisit_domain, item_jaccard
     from simrec.operators.visits import distinct_items
@@ -91,7 +91,7 @@ def hybrid_scores(visits: DataFrame, factors: DataFrame, dim: int = DIM) -> Data
     items = with_factors(distinct_items(visits), factors)
     anchors = with_factors(covisit_domain(visits), factors, name="a_factors")
     cands = city_candidates(anchors, items, anchor_cols=("a_factors",), item_cols=("factors",))
-    cands = cands.withColumn("latent", factor_dot("a_factors", "rec_factors", dim))
+    cands = cands.withColumn("latent", factor_dot("a_factors", "rec_factors", factor_length(factors)))
     scored = candidate_jaccard(cands, item_jaccard(visits, same_city=True))
     return scored.select(*ITEM, "rec_item_id", hybrid_score().alias("score"), tier().alias("tier"))
 

@@ -35,7 +35,7 @@ from simrec.operators.covisit import (
     covisit_counts,
     symmetric,
 )
-from simrec.operators.latent import DIM, factor_dot, normalize_rows, train_item_factors
+from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows, train_item_factors
 from simrec.operators.ranking import city_candidates, top_n, with_factors
 from simrec.operators.visits import ITEM, distinct_visits
 from simrec.session import checkpoint_dir
@@ -88,7 +88,7 @@ def rank_similar_items(
         dim = rank
     else:
         factors = factors.select(*by, *ITEM, "factors")
-        dim = max(rank, DIM)
+        dim = factor_length(factors)
     if normalize:
         factors = normalize_rows(factors)
 

@@ -12,7 +12,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when none is configured.
 
     On a cluster `spark.checkpoint.dir` names a shared folder and is used as is.
-    Local sessions without the setting (tests, notebooks) get a fresh folder.
+    Sessions with a `local` master (tests, notebooks) get a fresh folder; on a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,6 +21,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="simrec-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -2,8 +2,8 @@
 
 Lines come from daily files and are dirty: key case varies, ids are JSON
 numbers or strings, lines are truncated or hold an array of objects. Parsing is
-done with built-in `from_json` into a string map, so a JSON number keeps its
-literal text and key case can be ignored without a per-row Python function.
+done with built-in `from_json` into maps, so key case can be ignored without a
+per-row Python function.
 """
 
 from __future__ import annotations
@@ -18,10 +18,34 @@ JOB_FIELDS = ("userId", "cityId", "projectId")
 _BLANK = r"^\s*\z"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def only_value(text, schema: str):
+    """The JSON value that makes up the whole text, null if there is none or another follows.
+
+    The text is parsed as the only element of an array, so anything after the
+    value breaks the array or adds an element.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
+def line_objects(line):
+    """The objects of a line that is a JSON object or an array of objects, null for any other line."""
+    one = only_value(line, "map<string,variant>")
+    several = F.when(F.ltrim(line).startswith("["), only_value(line, "array<map<string,variant>>"))
+    return F.when(one.isNotNull(), F.array(one)).when(F.forall(several, lambda m: m.isNotNull()), several)
+
+
 def _field(m, name: str):
-    """Value of the first key of map `m` equal to `name` ignoring case."""
+    """Text of the first key of map `m` equal to `name` ignoring case; numbers as plain decimals."""
     lowered = name.lower()
-    return F.try_element_at(F.map_values(F.map_filter(m, lambda k, v: F.lower(k) == lowered)), F.lit(1))
+    v = F.try_element_at(F.map_values(F.map_filter(m, lambda k, v: F.lower(k) == lowered)), F.lit(1))
+    text = F.try_variant_get(v, "$", "string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    is_number = F.schema_of_variant(v).rlike("^(DOUBLE|FLOAT)")
+    return F.when(is_number, plain).otherwise(text)
 
 
 def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
@@ -33,14 +57,7 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", keep_line: bool =
     null or missing key gives null. Other columns of `lines` pass through.
     """
     line = F.col(line_col)
-    as_object = F.from_json(line, "map<string,string>")
-    as_array = F.when(F.ltrim(line).startswith("["), F.from_json(line, "array<map<string,string>>"))
-    null_map = F.lit(None).cast("map<string,string>")
-    maps = (
-        F.when(as_object.isNotNull(), F.array(as_object))
-        .when(as_array.isNotNull(), as_array)
-        .otherwise(F.array(null_map))
-    )
+    maps = F.coalesce(line_objects(line), F.array(F.lit(None).cast("map<string,variant>")))
     passthrough = [c for c in lines.columns if c != line_col]
     extra = [line_col] if keep_line else []
     exploded = lines.where(~line.rlike(_BLANK)).select(*passthrough, *extra, F.explode(maps).alias("_m"))
@@ -86,7 +103,7 @@ def write_quarantine(lines: DataFrame, path: str, prefix: str = "1") -> DataFram
     """Write rejected lines with their reason to a Parquet table partitioned by log_date."""
     q = quarantine_log_lines(lines, prefix)
     q.write.mode("overwrite").partitionBy("log_date").parquet(path)
-    return lines.sparkSession.read.parquet(path).select("log_date", "line", "reason")
+    return lines.sparkSession.read.schema("line string, reason string, log_date date").parquet(path).select("log_date", "line", "reason")
 
 
 def _kind(v):
@@ -107,19 +124,14 @@ def profile_log_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     An array line contributes each of its object elements. Keys keep their case.
     """
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.select(v.alias("v"))
-    objects_of_array = F.try_variant_get(F.col("v"), "$", "array<variant>")
-    elements = parsed.select(
-        F.explode(
-            F.when(F.schema_of_variant("v").startswith("OBJECT"), F.array(F.col("v")))
-            .when(F.schema_of_variant("v").startswith("ARRAY"), objects_of_array)
-            .otherwise(F.array().cast("array<variant>"))
-        ).alias("o")
-    ).where(F.schema_of_variant("o").startswith("OBJECT"))
-    fields = elements.select(
-        F.explode(F.try_variant_get(F.col("o"), "$", "map<string,variant>")).alias("field", "value"),
+    line = F.col(line_col)
+    elements = F.when(F.ltrim(line).startswith("["), only_value(line, "array<variant>"))
+    inside = F.transform(
+        F.filter(elements, lambda v: F.schema_of_variant(v).startswith("OBJECT")),
+        lambda v: F.try_variant_get(v, "$", "map<string,variant>"),
     )
+    objects = lines.select(F.explode(F.coalesce(line_objects(line), inside)).alias("o"))
+    fields = objects.select(F.explode("o").alias("field", "value"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.array_sort(F.collect_set(_kind(F.col("value")))).alias("kinds"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from simrec.functions.codes import INT_TEXT, SERVING_PREFIX
 from simrec.session import list_dir
+from simrec.sources.json_lines import only_value
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -132,10 +133,11 @@ def parse_payloads(store: DataFrame, prefix: str = SERVING_PREFIX) -> DataFrame:
         "key",
         city_txt.try_cast("int").alias("city_id"),
         item_txt.try_cast("int").alias("item_id"),
-        F.from_json("value", _ENTRIES).alias("_a"),
-        F.from_json("value", "array<string>").alias("_raw"),
+        F.when(F.ltrim("value").startswith("["), only_value(F.col("value"), _ENTRIES)).alias("_a"),
     ).where(F.col("city_id").isNotNull() & F.col("item_id").isNotNull())
-    valid = F.col("_a").isNotNull() & F.forall(F.col("_a"), lambda e: e.isNotNull() & e["item"].isNotNull())
+    valid = F.forall(F.col("_a"), lambda e: (
+        e["item"]["cityid"].isNotNull() & e["item"]["projectId"].isNotNull() & e["value"].isNotNull()
+    ))
     null_entry = F.array(F.lit(None).cast("struct<pos:int,e:struct<item:struct<cityid:string,projectId:string>,value:string>>"))
     entries = F.when(valid, F.transform(F.col("_a"), lambda e, i: F.struct(i.alias("pos"), e.alias("e")))).otherwise(null_entry)
     rows = keyed.select("key", "city_id", "item_id", F.explode(entries).alias("_x"))

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simrec.sources.json_lines import JOB_FIELDS, parse_log_lines
+
 # The string fields the job reads from a raw log line.
 LOG_FIELDS_SCHEMA = "userId string, cityId string, projectId string"
 
@@ -87,12 +89,14 @@ def read_day_folders(
     as_of,
     days: int = 11,
     allow_missing_days: bool = False,
-    schema: str | None = LOG_FIELDS_SCHEMA,
 ) -> DataFrame:
-    """Read the raw JSON log folders of the window, tagging each row with its folder day.
+    """Parse the raw JSON log folders of the window, tagging each row with its folder day.
+
+    Lines are read as text and parsed like the raw-line table, so keys in any
+    case are found; a line that is not JSON gives a row of nulls.
 
     A missing folder fails the scan unless `allow_missing_days`, in which case
-    only the folders present are read. With `schema=None` the schema is inferred.
+    only the folders present are read.
     """
     from simrec.session import path_exists
 
@@ -101,10 +105,9 @@ def read_day_folders(
     missing = [d for d in wanted if d not in present]
     if missing and not allow_missing_days:
         raise MissingLogDaysError(f"missing log folders for {', '.join(map(str, missing))} under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
     if not present:
-        empty = spark.createDataFrame([], schema or LOG_FIELDS_SCHEMA)
-        return empty.withColumn("log_date", F.lit(None).cast("date"))
+        return spark.createDataFrame([], f"{LOG_FIELDS_SCHEMA}, log_date date")
     stamp = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{8})/accesslog_[0-9]{8}/", 1)
-    df = reader.json([day_folder(root, d) for d in present])
-    return df.withColumn("log_date", F.to_date(stamp, "yyyyMMdd"))
+    lines = spark.read.text([day_folder(root, d) for d in present])
+    dated = lines.select(F.to_date(stamp, "yyyyMMdd").alias("log_date"), F.col("value").alias("line"))
+    return parse_log_lines(dated).select(*JOB_FIELDS, "log_date")

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from simrec.operators import latent as lt
 
@@ -83,3 +84,28 @@ def test_hot_key_salting_changes_nothing(spark, visits_of):
     a = np.array([fp[i] for i in sorted(fp)])
     b = np.array([fs[i] for i in sorted(fs)])
     assert np.abs(a @ a.T - b @ b.T).max() < 1e-7
+
+
+@pytest.mark.parametrize("shape", ["few users", "low rank", "two sizes"])
+def test_factors_match_numpy_for_any_matrix_shape(spark, shape):
+    rng = np.random.default_rng(3)
+    if shape == "few users":
+        groups = {0: rng.random((30, 200)) < 0.2}
+    elif shape == "low rank":
+        groups = {0: (np.arange(180)[None, :] % 3) == (np.arange(300)[:, None] % 3)}
+    else:
+        groups = {0: rng.random((60, 100)) < 0.2, 1: rng.random((60, 200)) < 0.2}
+    rows = [(g, str(u), 1, int(i)) for g, a in groups.items() for u, i in zip(*np.nonzero(a))]
+    visits = spark.createDataFrame(rows, "run int, user_id string, city_id int, item_id int")
+    found = lt.train_item_factors(visits, by=("run",))
+    for g, a in groups.items():
+        a = a[:, a.any(axis=0)].astype(float)
+        sigma = np.linalg.svd(a, compute_uv=False)[:9]
+        np.testing.assert_allclose(found.sigma[(g,)], sigma, atol=1e-6)
+
+
+def test_factors_that_do_not_converge_are_an_error(spark):
+    a = np.random.default_rng(4).random((300, 200)) < 0.1
+    rows = [(str(u), 1, int(i)) for u, i in zip(*np.nonzero(a))]
+    with pytest.raises(RuntimeError, match="converge"):
+        lt.train_item_factors(spark.createDataFrame(rows, "user_id string, city_id int, item_id int"), max_iter=1)

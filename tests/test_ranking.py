@@ -116,3 +116,10 @@ def test_ranking_plan_has_no_quadratic_or_python_steps(spark, golden):
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan, node
     assert "WindowGroupLimit" in plan
+
+
+def test_supplied_factors_of_any_length_count_in_full(spark, visits_of):
+    visits = visits_of({"a": [(1, 1), (1, 2)], "b": [(1, 3), (1, 4)]})
+    factors = spark.createDataFrame([(1, i, [0.0] * 11 + [1.0]) for i in range(1, 5)], "city_id int, item_id int, factors array<double>")
+    latent = {(r.item_id, r.rec_item_id): r.score for r in rk.hybrid_scores(visits, factors).where("tier = 'latent'").collect()}
+    assert latent[1, 3] == 1.0

@@ -144,3 +144,35 @@ def test_parse_payloads(spark):
     )
     got = sorted(tuple(r)[1:] for r in kv.parse_payloads(store).collect())
     assert got == [(3, 2, None, None, None, None), (3, 518, 0, 3, "7", 0.5), (3, 518, 1, 3, "9", -0.25)]
+
+
+def test_a_line_must_be_one_strict_json_value(spark):
+    # Lines made up for the test.
+    lines = ['{"userId":"a"} junk', '{"userId":"a"}{"userId":"b"}', "{'userId':'a'}", '{"userId":"a"},{"userId":"b"}',
+             '{"projectId":1000030000518.0,"cityId":3e0,"userId":"1E5"}', '{"userId":"x","userId":"y"}']
+    got = [(r.userId, r.cityId, r.projectId, r.malformed) for r in jl.parse_log_lines(lines_df(spark, lines)).collect()]
+    assert got[:4] == [(None, None, None, True)] * 4
+    assert got[4] in [("1E5", "3", "1000030000518", False), ("1E5", "3", "1000030000518.0", False)]
+    fields = {r.field: r.n_objects for r in jl.profile_log_fields(lines_df(spark, lines[:4])).collect()}
+    assert fields == {}
+
+
+def test_quarantine_of_a_clean_log_is_empty(spark):
+    lines = lines_df(spark, ['{"userId":"1","cityId":"3","projectId":"1000030000518"}'])
+    assert jl.write_quarantine(lines, tempfile.mkdtemp(prefix="simrec-quarantine-") + "/q").count() == 0
+
+
+def test_day_folders_find_keys_in_any_case(spark):
+    root = tempfile.mkdtemp(prefix="simrec-days-")
+    write_day(root, dt.date(2024, 3, 4), [{"userid": "7", "CityId": 3, "projectId": "1000030000518"}])
+    row = logs.read_day_folders(spark, root, "2024-03-05", days=1).first()
+    assert (row.userId, row.cityId, row.projectId) == ("7", "3", "1000030000518")
+
+
+def test_payloads_that_are_no_list_of_entries_give_one_null_row(spark):
+    good = '{"item":{"cityid":3,"projectId":"5"},"value":0.5}'
+    bad = [good, f"[{good}] x", '[{"item":{"cityid":3,"projectId":"5"}}]', '[{"item":{"cityid":3},"value":1}]', "x", ""]
+    rows = [(f"recom_cid_andprojectid_to_hids^3^{i}", v) for i, v in enumerate([*bad, f"[{good},{good}]", "[]"])]
+    got = kv.parse_payloads(spark.createDataFrame(rows, "key string, value string")).collect()
+    assert sorted((r.item_id, r.pos) for r in got if r.pos is None) == [(i, None) for i in range(len(bad))]
+    assert [(r.item_id, r.pos, r.rec_city_id, r.rec_item_id, r.value) for r in got if r.pos is not None] == [(6, i, 3, "5", 0.5) for i in (0, 1)]

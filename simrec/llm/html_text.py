@@ -49,6 +49,7 @@ IMPLIED = {
 IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template"}
 #: An end tag does not reach beyond these.
 WALLS = {"table", "td", "th", "caption", "html"}
+TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 #: Columns are padded to at most this width; a longer cell stands as it is.
 MAX_COLUMN = 60
 MAX_SPAN = 100
@@ -93,7 +94,7 @@ def build_tree(page: str) -> Node:
         name = name.lower()
         if closing:
             if name not in ("html", "body"):
-                end({name}, WALLS - {name})
+                end({name}, ({"table"} if name in TABLE_PARTS else WALLS) - {name})
             continue
         if name == "html":
             continue

@@ -1,7 +1,7 @@
 """SimHash near-duplicates found with covering locality-sensitive hashing.
 
 A fingerprint has 64 bits. Every bit position gets a vector of RADIUS + 1 bits;
-for each non-zero vector v, one table keeps the positions whose vector is
+for each non-zero vector v, one table masks out the positions whose vector is
 orthogonal to v. The vectors of up to RADIUS differing positions never span the
 whole space, so some v is orthogonal to all of them: in that table the two
 fingerprints are equal after masking. No pair within the radius can be missed.
@@ -49,7 +49,7 @@ def covering_masks(radius: int = RADIUS) -> list[int]:
     """The 2^(radius+1) - 1 masks. Position i has vector 1 + i mod (2^(radius+1) - 1), which spreads the bits evenly."""
     size = 2 ** (radius + 1)
     vectors = [1 + i % (size - 1) for i in range(64)]
-    return [sum(1 << i for i, x in enumerate(vectors) if (x & v).bit_count() % 2 == 0) for v in range(1, size)]
+    return [sum(1 << i for i, x in enumerate(vectors) if (x & v).bit_count() % 2 == 1) for v in range(1, size)]
 
 
 def spanning_links(prints: np.ndarray, radius: int = RADIUS) -> list[tuple[np.uint64, np.uint64]]:

@@ -116,7 +116,8 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     Null, empty and blank texts have fingerprint 0 and are linked like any
     other. `component_id` is the smallest doc_id of the component; it is null
     only if all its ids are. `kept` marks one row of each component, that with
-    the smallest id. Returns row_key, doc_id, fp, component_id, kept.
+    the smallest id (and its full repeats, which share a row_key). Returns
+    row_key, doc_id, fp, component_id, kept.
     """
     d = saved(add_fingerprints(docs, shingle_words))
     roots = connected_components(near_links(d.select("fp").distinct(), radius))

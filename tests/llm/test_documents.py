@@ -105,7 +105,7 @@ def test_near_copies(spark, odd):
     marked = simhash.mark_near_copies(odd).collect()
     assert len(marked) == odd.count()
     assert {r.component_id for r in marked if r.fp == 0} == {1}
-    assert simhash.drop_near_copies(odd).count() == sum(r.kept for r in marked)
+    assert simhash.drop_near_copies(odd).count() == len({r.row_key for r in marked if r.kept})
     assert simhash.drop_near_copies(odd.where("false")).count() == 0
 
 

@@ -7,6 +7,8 @@ a side effect, such as publishing, perform it and return what they wrote).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from simrec.sources import json_lines as jl
 from simrec.sources import kv
 from simrec.sources import logs
 
+log = logging.getLogger(__name__)
+
 # Run date of the daily job when none is given, and the backfill range.
 RUN_DATE = "2026-11-21"
 BACKFILL_FIRST, BACKFILL_LAST = "2026-11-12", "2026-11-30"
@@ -326,7 +330,7 @@ def json_payloads(spark, data_dir):
 # The daily job on the trailing window ------------------------------------------------------
 
 def similar_items_ranked(spark, data_dir, as_of=RUN_DATE):
-    return si.rank_similar_items(window_visits(spark, data_dir, as_of)).ranked.select(*si.RANKED)
+    return si.similar_items(access_log(spark, data_dir), as_of, WINDOW_DAYS).ranked.select(*si.RANKED)
 
 
 def similar_items_lists(spark, data_dir, as_of=RUN_DATE):
@@ -377,28 +381,42 @@ def stage_counts(spark, data_dir, as_of=RUN_DATE):
     return si.stage_counts(window_visits(spark, data_dir, as_of))
 
 
-def publish_records(spark, data_dir, as_of=RUN_DATE) -> DataFrame:
-    r = si.rank_similar_items(window_visits(spark, data_dir, as_of))
-    return si.json_records(si.recommendation_lists(r.anchors, r.ranked))
-
-
-def similar_items_publish(spark, data_dir, as_of=RUN_DATE, store_root: str | None = None):
-    """Run the daily job and upsert its records into the store; returns the published records.
+def publish_ranking(ranking: si.Ranking, store_root: str | None = None, client_factory=None, initial: DataFrame | None = None) -> DataFrame:
+    """Upsert a ranking's lists and return the published records.
 
-    The store starts from the `kv_store` table of `data_dir` unless `store_root`
-    already holds a version. The records are written once as a table so the
-    store merge and the returned rows are the same computation.
+    With `client_factory` they are written through clients (see
+    `kv.upsert_with_client`), else to the table store at `store_root` or, if
+    that is not given, at the session's setting `spark.simrec.store`; without
+    either, to a new folder that is logged. A store without any version starts
+    from `initial`. The records are first written once as a table, so what is
+    published and what is returned come from one computation.
     """
-    root = store_root or work_dir(spark, "kv-store")
-    records_path = work_dir(spark, "published")
-    publish_records(spark, data_dir, as_of).write.mode("overwrite").parquet(records_path)
-    records = spark.read.parquet(records_path)
-    store = kv.TableKeyValueStore(spark, root, initial=table(spark, data_dir, "kv_store"))
-    store.upsert(records)
-    si.log_stage_counts(stage_counts(spark, data_dir, as_of), published=records.count())
+    spark = ranking.visits.sparkSession
+    path = work_dir(spark, "published")
+    si.json_records(si.recommendation_lists(ranking.anchors, ranking.ranked)).write.parquet(path)
+    records = spark.read.parquet(path)
+    if client_factory:
+        kv.upsert_with_client(records, client_factory)
+    else:
+        root = store_root or spark.conf.get("spark.simrec.store", None) or work_dir(spark, "kv-store")
+        kv.TableKeyValueStore(spark, root, initial).upsert(records)
+        log.info("published to %s", root)
+    si.log_stage_counts(si.stage_counts(ranking.visits), published=records.count())
     return records
 
 
+def similar_items_publish(spark, data_dir, as_of=RUN_DATE, store_root: str | None = None, client_factory=None):
+    """Run the daily job on the log table and publish its lists; a new store starts from the `kv_store` table."""
+    ranking = si.similar_items(access_log(spark, data_dir), as_of, WINDOW_DAYS)
+    return publish_ranking(ranking, store_root, client_factory, table(spark, data_dir, "kv_store"))
+
+
+def publish_day_folders(spark, log_root: str, as_of, store_root: str | None = None, client_factory=None, allow_missing_days=False):
+    """Run the daily job on the raw JSON day folders under `log_root` and publish its lists."""
+    rows = logs.read_day_folders(spark, log_root, as_of, WINDOW_DAYS, allow_missing_days)
+    return publish_ranking(si.rank_log(rows), store_root, client_factory)
+
+
 def kv_upsert(spark, data_dir, as_of=RUN_DATE):
     root = work_dir(spark, "kv-store")
     similar_items_publish(spark, data_dir, as_of, store_root=root)

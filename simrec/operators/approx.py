@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from simrec.operators.covisit import user_key
 from simrec.operators.ranking import top_n
-from simrec.operators.visits import ITEM, distinct_visits
+from simrec.operators.skew import SALT, salt_counts, salted_sides
+from simrec.operators.visits import ITEM, distinct_visits, project_visits
 
 HLL_LG_K = 14
 SKETCH_K = 256
+# Items sharing one visitor hash that a task pairs.
+PAIR_ITEMS_PER_TASK = 2000
 
 
 def approx_item_visitors(visits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """city_id, item_id, est_visitors from HLL sketches; the null user counts as one user."""
+    """city_id, item_id, est_visitors from HLL sketches; repeated visits change nothing, and the null user counts as one user."""
     sketches = item_visitor_sketches(visits, lg_k)
     return sketches.select(*ITEM, F.greatest(F.lit(1), F.hll_sketch_estimate("sketch")).cast("bigint").alias("est_visitors"))
 
@@ -51,13 +54,21 @@ def bottom_k_sketches(visits: DataFrame, k: int = SKETCH_K) -> DataFrame:
     return sketches.join(counts, ITEM)
 
 
-def approx_same_city_jaccard(visits: DataFrame, k: int = SKETCH_K, min_estimate: float = 0.0) -> DataFrame:
-    """city_id, a_item_id, b_item_id, est_jaccard for same-city pairs sharing a sketched visitor."""
+def approx_same_city_jaccard(
+    visits: DataFrame, k: int = SKETCH_K, min_estimate: float = 0.0, per_task: int = PAIR_ITEMS_PER_TASK
+) -> DataFrame:
+    """city_id, a_item_id, b_item_id, est_jaccard for same-city pairs sharing a sketched visitor.
+
+    A visitor in the sketches of more than `per_task` items of a city, such as
+    the anonymous user, is split into several tasks.
+    """
     sk = bottom_k_sketches(visits, k)
     entries = sk.select(*ITEM, F.explode("s").alias("h"))
     a = entries.select("city_id", "h", F.col("item_id").alias("a_item_id"))
     b = entries.select("city_id", "h", F.col("item_id").alias("b_item_id"))
-    pairs = a.join(b, ["city_id", "h"]).where(F.col("a_item_id") < F.col("b_item_id")).select(
+    hot = entries.groupBy("city_id", "h").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > per_task)
+    a, b = salted_sides(a, b, ["city_id", "h"], salt_counts(hot, ["city_id", "h"], F.col("d"), per_task), ["a_item_id"])
+    pairs = a.join(b, ["city_id", "h", SALT]).where(F.col("a_item_id") < F.col("b_item_id")).select(
         "city_id", "a_item_id", "b_item_id").distinct()
     sa = sk.select("city_id", F.col("item_id").alias("a_item_id"), F.col("s").alias("sa"), F.col("n").alias("na"))
     sb = sk.select("city_id", F.col("item_id").alias("b_item_id"), F.col("s").alias("sb"), F.col("n").alias("nb"))
@@ -80,19 +91,18 @@ def approx_similar_items(visits: DataFrame, n: int = 10, k: int = SKETCH_K) -> D
     return top_n(both, n, score="est_jaccard").select("city_id", "item_id", "rank", "rec_item_id", "est_jaccard")
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{data_dir.rstrip('/')}/accesslog.parquet").select("userId", "cityId", "projectId")
-    return distinct_visits(log)
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/accesslog.parquet").select("userId", "cityId", "projectId")
 
 
 def approx_item_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_item_visitors(_visits(spark, data_dir))
+    return approx_item_visitors(project_visits(_log(spark, data_dir)))
 
 
 def approx_item_jaccard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # Pairs estimated at 0.15 or more: far above the 0.05 floor and far below 0.3 with k = 256.
-    return approx_same_city_jaccard(_visits(spark, data_dir), min_estimate=0.15)
+    return approx_same_city_jaccard(distinct_visits(_log(spark, data_dir)), min_estimate=0.15)
 
 
 def approx_similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_similar_items(_visits(spark, data_dir))
+    return approx_similar_items(distinct_visits(_log(spark, data_dir)))

@@ -43,20 +43,24 @@ def user_item_pairs(
     by: tuple[str, ...] = (),
     same_city: bool = False,
     per_task: int = PAIR_ITEMS_PER_TASK,
+    carry: dict[str, str] | None = None,
 ) -> DataFrame:
     """Every user's unordered pairs of distinct items: by, user_id, a_city_id, a_item_id, b_city_id, b_item_id.
 
     With `same_city` only pairs within one city are formed (the join key then
     includes the city). Users with more than `per_task` items in a join key
-    are split into several tasks.
+    are split into several tasks. `carry` maps columns of `visits` to the end
+    of their names in the pairs: {"n_visitors": "n"} gives a_n and b_n.
     """
-    by = list(by)
+    by, carry = list(by), carry or {}
     keys = by + [UKEY] + (["city_id"] if same_city else [])
-    v = visits.select(*by, "user_id", *ITEM).withColumn(UKEY, user_key())
+    v = visits.select(*by, "user_id", *ITEM, *carry).withColumn(UKEY, user_key())
     degree = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > per_task)
     salts = salt_counts(degree, keys, F.col("d"), per_task)
-    left = v.select(*keys, "user_id", F.col("city_id").alias("a_city_id"), F.col("item_id").alias("a_item_id"))
-    right = v.select(*keys, F.col("city_id").alias("b_city_id"), F.col("item_id").alias("b_item_id"))
+    left = v.select(*keys, "user_id", F.col("city_id").alias("a_city_id"), F.col("item_id").alias("a_item_id"),
+                    *[F.col(c).alias(f"a_{end}") for c, end in carry.items()])
+    right = v.select(*keys, F.col("city_id").alias("b_city_id"), F.col("item_id").alias("b_item_id"),
+                     *[F.col(c).alias(f"b_{end}") for c, end in carry.items()])
     if same_city:
         left = left.withColumn("city_id", F.col("a_city_id"))
         right = right.withColumn("city_id", F.col("b_city_id"))
@@ -64,7 +68,8 @@ def user_item_pairs(
     joined = ls.join(rs, keys + [SALT]).where(
         _before(F.col("a_city_id"), F.col("a_item_id"), F.col("b_city_id"), F.col("b_item_id"))
     )
-    return joined.select(*by, "user_id", "a_city_id", "a_item_id", "b_city_id", "b_item_id")
+    carried = [f"{side}_{end}" for end in carry.values() for side in "ab"]
+    return joined.select(*by, "user_id", "a_city_id", "a_item_id", "b_city_id", "b_item_id", *carried)
 
 
 def _attach_counts(pairs: DataFrame, counts: DataFrame, by: list[str]) -> DataFrame:
@@ -79,11 +84,9 @@ PAIR = ["a_city_id", "a_item_id", "b_city_id", "b_item_id"]
 
 
 def covisit_pairs(visits: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Each user's pairs with both items' visitor counts."""
-    by = list(by)
-    pairs = user_item_pairs(visits, tuple(by))
-    out = _attach_counts(pairs, item_visitor_counts(visits, tuple(by)), by)
-    return out.select(*by, "user_id", *PAIR, "n_a", "n_b")
+    """Each user's pairs with both items' visitor counts, which the visits carry into the pairing."""
+    pairs = user_item_pairs(visits_with_popularity(visits, by), by, carry={"n_visitors": "n"})
+    return pairs.select(*by, "user_id", *PAIR, F.col("a_n").alias("n_a"), F.col("b_n").alias("n_b"))
 
 
 def covisit_counts(visits: DataFrame, by: tuple[str, ...] = (), same_city: bool = False) -> DataFrame:

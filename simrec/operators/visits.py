@@ -14,6 +14,7 @@ from simrec.functions.codes import decode_item_id, parse_int
 
 ITEM = ["city_id", "item_id"]
 VISIT = ["user_id", "city_id", "item_id"]
+OUTCOMES = ["kept", "filtered", "bad_item", "bad_city"]
 
 
 def prefix_filter(log: DataFrame, prefix: str = "1") -> DataFrame:
@@ -62,7 +63,7 @@ def distinct_items(visits: DataFrame) -> DataFrame:
 
 
 def row_outcome(prefix: str = "1"):
-    """'filtered', 'bad_item', 'bad_city' or 'kept' for one log row, the first that applies."""
+    """One of OUTCOMES for a log row: 'filtered', 'bad_item' or 'bad_city', the first that applies, else 'kept'."""
     pid = F.col("projectId")
     return (
         F.when(pid.isNull() | ~pid.startswith(prefix), F.lit("filtered"))

@@ -24,7 +24,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from simrec.functions.codes import SERVING_PREFIX, serving_key
@@ -34,10 +34,12 @@ from simrec.operators.covisit import (
     jaccard,
     covisit_counts,
     symmetric,
+    user_item_pairs,
+    PAIR,
 )
 from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows, train_item_factors
 from simrec.operators.ranking import city_candidates, top_n, with_factors
-from simrec.operators.visits import ITEM, distinct_visits
+from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_row_outcomes, row_outcome
 from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days
 
@@ -49,12 +51,17 @@ REC_TYPE = "array<struct<item:struct<cityid:int,projectId:string>,value:double>>
 
 @dataclass
 class Ranking:
-    """Anchors, the long ranked table (with score) and the factors used."""
+    """Anchors, the long ranked table (with score), the factors used and the visits ranked.
+
+    `outcomes` counts the log rows kept, filtered and rejected, if the ranking started from a log.
+    """
 
     anchors: DataFrame
     ranked: DataFrame
     factors: DataFrame
+    visits: DataFrame
     sigma: dict = field(default_factory=dict)
+    outcomes: dict = field(default_factory=dict)
 
 
 def rank_similar_items(
@@ -133,7 +140,7 @@ def rank_similar_items(
         *by, *ITEM, F.col("rank").cast("int").alias("rank"), "rec_item_id", F.lit("jaccard").alias("tier"),
         factor_dot("a_factors", "rec_factors", dim).alias("value"), "score",
     )
-    return Ranking(anchors, jac_rows.unionByName(lat_rows), factors, sigma)
+    return Ranking(anchors, jac_rows.unionByName(lat_rows), factors, visits, sigma)
 
 
 def recommendation_lists(anchors: DataFrame, ranked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -164,9 +171,27 @@ def window_visits(log_df: DataFrame, as_of, days: int = 11, drop_null_users: boo
     return distinct_visits(trailing_window(log_df, as_of, days, allow_missing_days), drop_null_users=drop_null_users)
 
 
+def rank_log(log_df: DataFrame, drop_null_users: bool = False, **options) -> Ranking:
+    """The ranking of all given log rows.
+
+    How many rows were kept, filtered by product line and rejected for a bad
+    listing code or city is counted in the pass that reads them, and logged.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.col("_outcome") == o).alias(o) for o in OUTCOMES]
+    counted = log_df.withColumn("_outcome", row_outcome()).observe(seen, *counts)
+    ranking = rank_similar_items(distinct_visits(counted, drop_null_users=drop_null_users), **options)
+    if ranking.visits.isEmpty():  # Spark then drops the observed step from its plan, so the rows are counted apart.
+        ranking.outcomes = dict.fromkeys(OUTCOMES, 0) | {r["outcome"]: r["n"] for r in log_row_outcomes(log_df).collect()}
+    else:
+        ranking.outcomes = dict(seen.get)
+    log.info("log rows: %s", ranking.outcomes)
+    return ranking
+
+
 def similar_items(log_df: DataFrame, as_of, days: int = 11, drop_null_users: bool = False, **options) -> Ranking:
-    """The daily ranking of the window ending the day before `as_of`."""
-    return rank_similar_items(window_visits(log_df, as_of, days, drop_null_users), **options)
+    """The daily ranking of the window ending the day before `as_of`; fails when a window day has no rows."""
+    return rank_log(trailing_window(log_df, as_of, days), drop_null_users, **options)
 
 
 def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11) -> DataFrame:
@@ -232,7 +257,7 @@ def list_churn(ranked: DataFrame) -> DataFrame:
 
 def stage_counts(visits: DataFrame) -> DataFrame:
     """stage, n: distinct visits, directed similarity entries (cross-city), anchors and published keys."""
-    pairs = covisit_counts(visits)
+    pairs = user_item_pairs(visits).select(*PAIR).distinct()
     anchors = covisit_domain(visits)
     n_visits = visits.agg(F.count(F.lit(1)).alias("n")).select(F.lit("visits").alias("stage"), "n")
     n_entries = pairs.agg((F.count(F.lit(1)) * 2).alias("n")).select(F.lit("similarity_entries").alias("stage"), "n")
@@ -260,5 +285,5 @@ def log_stage_counts(counts: DataFrame, published: int | None = None) -> dict:
 
 __all__ = [
     "Ranking", "rank_similar_items", "recommendation_lists", "json_records", "window_visits",
-    "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts",
+    "rank_log", "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts",
 ]

@@ -7,7 +7,8 @@ keeps its value and nothing is deleted. Two sinks are provided:
   folder. An upsert writes the merged snapshot as the next version; a version
   counts only once Spark's committer has written its `_SUCCESS` marker, so a
   stopped run leaves the previous version current and re-running it gives the
-  same content.
+  same content. No version is ever overwritten. One run at a time may publish
+  to a store.
 * `upsert_with_client` writes records from each partition through a client
   (for example a Redis connection) in bounded batches. Writes are idempotent
   SETs, so retried tasks are harmless, and a failing write fails the task so
@@ -38,16 +39,13 @@ class TableKeyValueStore:
         self.root = root.rstrip("/")
         self.initial = initial
 
-    def _versions(self) -> list[int]:
-        done = []
-        for name in list_dir(self.spark, self.root):
-            m = _VERSION.match(name)
-            if m and "_SUCCESS" in list_dir(self.spark, f"{self.root}/{name}"):
-                done.append(int(m.group(1)))
-        return sorted(done)
+    def _versions(self) -> dict[int, bool]:
+        """Every version begun, oldest first, and whether it was finished."""
+        names = [n for n in list_dir(self.spark, self.root) if _VERSION.match(n)]
+        return dict(sorted((int(n[2:]), "_SUCCESS" in list_dir(self.spark, f"{self.root}/{n}")) for n in names))
 
     def current(self) -> DataFrame:
-        versions = self._versions()
+        versions = [v for v, finished in self._versions().items() if finished]
         if versions:
             return self.spark.read.parquet(f"{self.root}/v={versions[-1]:06d}")
         if self.initial is not None:
@@ -56,10 +54,8 @@ class TableKeyValueStore:
 
     def upsert(self, records: DataFrame) -> DataFrame:
         """Write `records` over the current content as a new version and return the new content."""
-        versions = self._versions()
-        target = f"{self.root}/v={(versions[-1] + 1 if versions else 1):06d}"
-        merged = upsert(self.current(), records)
-        merged.write.mode("overwrite").parquet(target)
+        target = f"{self.root}/v={max(self._versions(), default=0) + 1:06d}"
+        upsert(self.current(), records).write.parquet(target)
         return self.spark.read.parquet(target)
 
 

@@ -52,3 +52,13 @@ def test_similar_items_recall(spark, visits):
     listed = got.join(exact, ["city_id", "item_id", "rec_item_id"], "left")
     assert listed.where(F.col("jaccard").isNull()).count() == 0
     assert listed.where(F.abs(F.col("est_jaccard") - F.col("jaccard")) <= 0.1).count() >= 0.95 * listed.count()
+
+
+def test_visitor_estimates_do_not_need_distinct_visits(spark, visits):
+    once = sorted(map(tuple, approx.approx_item_visitors(visits).collect()))
+    assert once == sorted(map(tuple, approx.approx_item_visitors(visits.unionByName(visits)).collect()))
+
+
+def test_splitting_a_hot_visitor_changes_no_estimate(spark, visits):
+    plain = sorted(map(tuple, approx.approx_same_city_jaccard(visits, k=16).collect()))
+    assert plain == sorted(map(tuple, approx.approx_same_city_jaccard(visits, k=16, per_task=3).collect()))

@@ -5,6 +5,8 @@ import tempfile
 
 import pytest
 
+from simrec import jobs
+from simrec.plans import similar_items as si
 from simrec.sources import json_lines as jl
 from simrec.sources import kv
 from simrec.sources import logs
@@ -176,3 +178,66 @@ def test_payloads_that_are_no_list_of_entries_give_one_null_row(spark):
     got = kv.parse_payloads(spark.createDataFrame(rows, "key string, value string")).collect()
     assert sorted((r.item_id, r.pos) for r in got if r.pos is None) == [(i, None) for i in range(len(bad))]
     assert [(r.item_id, r.pos, r.rec_city_id, r.rec_item_id, r.value) for r in got if r.pos is not None] == [(6, i, 3, "5", 0.5) for i in (0, 1)]
+
+
+def test_an_unfinished_version_is_neither_read_nor_overwritten(spark):
+    root = tempfile.mkdtemp(prefix="simrec-kv-")
+    store = kv.TableKeyValueStore(spark, root)
+    store.upsert(spark.createDataFrame([("a", "1")], "key string, value string"))
+    os.makedirs(f"{root}/v=000002")
+    assert [tuple(r) for r in store.current().collect()] == [("a", "1")]
+    store.upsert(spark.createDataFrame([("b", "2")], "key string, value string"))
+    assert os.listdir(f"{root}/v=000002") == []
+    assert sorted(map(tuple, store.current().collect())) == [("a", "1"), ("b", "2")]
+
+
+# Made-up log lines: two listings of one city share visitor 7; the others are filtered or rejected.
+DAY = [
+    {"userid": "7", "CityId": 3, "projectId": "1000030000518"},
+    {"userId": "7", "cityId": "3", "projectId": "1000030000519"},
+    {"userId": "7", "cityId": "3", "projectId": "2000030000519"},
+    {"userId": "7", "cityId": "3", "projectId": "100003x"},
+    {"userId": "7", "cityId": "n/a", "projectId": "1000030000519"},
+    {"userId": "7", "cityId": "", "projectId": "1000030000519"},
+]
+
+
+def test_the_daily_job_runs_from_day_folders_and_publishes_to_one_store(spark):
+    root, store = tempfile.mkdtemp(prefix="simrec-days-"), tempfile.mkdtemp(prefix="simrec-kv-")
+    for day in logs.window_days("2024-03-05"):
+        write_day(root, day, DAY)
+    seen = []
+    for _ in range(2):
+        jobs.publish_day_folders(spark, root, "2024-03-05", store_root=store)
+        seen.append(sorted(map(tuple, kv.TableKeyValueStore(spark, store).current().collect())))
+    assert seen[0] == seen[1]
+    assert {k: [e["item"]["projectId"] for e in json.loads(v)] for k, v in seen[0]} == {
+        "recom_cid_andprojectid_to_hids^3^518": ["519"], "recom_cid_andprojectid_to_hids^3^519": ["518"],
+    }
+
+
+def test_the_daily_job_publishes_through_a_client(spark):
+    root, out = tempfile.mkdtemp(prefix="simrec-days-"), tempfile.mkdtemp(prefix="simrec-client-")
+    for day in logs.window_days("2024-03-05"):
+        write_day(root, day, DAY)
+
+    def factory():
+        class FileClient:
+            """Stands in for a key-value server: one file per key."""
+
+            def set_many(self, batch):
+                for k, v in batch.items():
+                    with open(os.path.join(out, k), "w") as f:
+                        f.write(v)
+
+        return FileClient()
+
+    jobs.publish_day_folders(spark, root, "2024-03-05", client_factory=factory)
+    assert len(os.listdir(out)) == 2
+
+
+def test_rows_of_the_log_are_counted_by_outcome(spark):
+    rows = spark.createDataFrame([("7", "3", r["projectId"]) for r in DAY[:4]] + [("7", "x", "1000030000519"), (None, None, None)], "userId string, cityId string, projectId string")
+    assert si.rank_log(rows).outcomes == {"kept": 2, "filtered": 2, "bad_item": 1, "bad_city": 1}
+    rejected = si.rank_log(rows.where("cityId = 'x'"))
+    assert rejected.ranked.count() == 0 and rejected.outcomes == {"kept": 0, "filtered": 0, "bad_item": 0, "bad_city": 1}

@@ -16,9 +16,11 @@ from simrec.functions.codes import compose_item_key, decode_item_id, origin_item
 from simrec.operators import covisit as cv
 from simrec.operators import indexing as ix
 from simrec.operators import latent as lt
+from simrec.operators import personal
 from simrec.operators import ranking as rk
 from simrec.operators import text as tx
 from simrec.operators import visits as vs
+from simrec.plans import monitoring
 from simrec.plans import similar_items as si
 from simrec.session import work_dir
 from simrec.sources import json_lines as jl
@@ -381,6 +383,36 @@ def stage_counts(spark, data_dir, as_of=RUN_DATE):
     return si.stage_counts(window_visits(spark, data_dir, as_of))
 
 
+def table_store(spark, store_root: str | None = None, initial: DataFrame | None = None) -> kv.TableKeyValueStore:
+    """The table store at `store_root`, else at the session's `spark.simrec.store`, else in a new folder that is logged."""
+    root = store_root or spark.conf.get("spark.simrec.store", None) or work_dir(spark, "kv-store")
+    log.info("key-value store: %s", root)
+    return kv.TableKeyValueStore(spark, root, initial)
+
+
+def recommendation_hit_rate(spark, data_dir, as_of=RUN_DATE):
+    """How often visitors of a listing on the run date also visit one that its list names."""
+    rows = access_log(spark, data_dir)
+    served = vs.distinct_visits(rows.where(F.col("log_date") == F.lit(str(as_of)).cast("date")), drop_null_users=True)
+    return monitoring.hit_rate(si.similar_items(rows, as_of, WINDOW_DAYS), served)
+
+
+def recommendation_exposure(spark, data_dir, as_of=RUN_DATE):
+    """Per city, the share of listings on the site that at least one list shows."""
+    ranking = si.similar_items(access_log(spark, data_dir), as_of, WINDOW_DAYS)
+    return monitoring.exposure(ranking, table(spark, data_dir, "listings"), as_of)
+
+
+def heavy_user_share(spark, data_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST):
+    """Per run date, the part of co-visit pairs that heavy users and the anonymous user make."""
+    return monitoring.heavy_user_share(access_log(spark, data_dir), first, last, WINDOW_DAYS)
+
+
+def user_recommendations(spark, data_dir, as_of=RUN_DATE):
+    """For each named user, the unvisited listings most similar to those visited in the window."""
+    return personal.user_recommendations(window_visits(spark, data_dir, as_of), TOP_N)
+
+
 def publish_ranking(ranking: si.Ranking, store_root: str | None = None, client_factory=None, initial: DataFrame | None = None) -> DataFrame:
     """Upsert a ranking's lists and return the published records.
 
@@ -398,9 +430,7 @@ def publish_ranking(ranking: si.Ranking, store_root: str | None = None, client_f
     if client_factory:
         kv.upsert_with_client(records, client_factory)
     else:
-        root = store_root or spark.conf.get("spark.simrec.store", None) or work_dir(spark, "kv-store")
-        kv.TableKeyValueStore(spark, root, initial).upsert(records)
-        log.info("published to %s", root)
+        table_store(spark, store_root, initial).upsert(records)
     si.log_stage_counts(si.stage_counts(ranking.visits), published=records.count())
     return records
 
@@ -423,6 +453,25 @@ def kv_upsert(spark, data_dir, as_of=RUN_DATE):
     return kv.TableKeyValueStore(spark, root).current()
 
 
+def published_list_sweep(spark, data_dir, as_of=RUN_DATE, store_root: str | None = None, client_factory=None):
+    """Take listings that have left the site out of the store's lists and write the changed lists back.
+
+    A new table store starts from the `kv_store` table. With `client_factory`
+    the lists are read from that table and changed ones are written through clients.
+    """
+    initial = table(spark, data_dir, "kv_store")
+    store = None if client_factory else table_store(spark, store_root, initial)
+    path = work_dir(spark, "swept")
+    kv.sweep_lists(store.current() if store else initial, table(spark, data_dir, "listings"), as_of).write.parquet(path)
+    swept = spark.read.parquet(path)
+    changed = swept.where("n_removed > 0")
+    if store:
+        store.upsert(changed)
+    else:
+        kv.upsert_with_client(changed, client_factory)
+    return swept
+
+
 def kv_stale_keys(spark, data_dir, as_of=RUN_DATE):
     from simrec.functions.codes import serving_key
 

@@ -73,9 +73,15 @@ def row_outcome(prefix: str = "1"):
     )
 
 
+def log_outcome(log: DataFrame, prefix: str = "1"):
+    """`row_outcome` of the log's rows, and 'malformed' for lines that its reader flagged as such."""
+    outcome = row_outcome(prefix)
+    return F.when(F.col("malformed"), F.lit("malformed")).otherwise(outcome) if "malformed" in log.columns else outcome
+
+
 def log_row_outcomes(log: DataFrame, prefix: str = "1") -> DataFrame:
     """How many rows end in each outcome; the counts sum to the row count."""
-    return log.groupBy(row_outcome(prefix).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    return log.groupBy(log_outcome(log, prefix).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def late_rows(log: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ from simrec.operators.covisit import (
 )
 from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows, train_item_factors
 from simrec.operators.ranking import city_candidates, top_n, with_factors
-from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_row_outcomes, row_outcome
+from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_outcome, log_row_outcomes
 from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days
 
@@ -175,14 +175,16 @@ def rank_log(log_df: DataFrame, drop_null_users: bool = False, **options) -> Ran
     """The ranking of all given log rows.
 
     How many rows were kept, filtered by product line and rejected for a bad
-    listing code or city is counted in the pass that reads them, and logged.
+    listing code or city is counted in the pass that reads them, and logged; so
+    are malformed lines if the rows come from raw lines.
     """
     seen = Observation()
-    counts = [F.count_if(F.col("_outcome") == o).alias(o) for o in OUTCOMES]
-    counted = log_df.withColumn("_outcome", row_outcome()).observe(seen, *counts)
+    names = [*OUTCOMES, *(["malformed"] if "malformed" in log_df.columns else [])]
+    counts = [F.count_if(F.col("_outcome") == o).alias(o) for o in names]
+    counted = log_df.withColumn("_outcome", log_outcome(log_df)).observe(seen, *counts)
     ranking = rank_similar_items(distinct_visits(counted, drop_null_users=drop_null_users), **options)
     if ranking.visits.isEmpty():  # Spark then drops the observed step from its plan, so the rows are counted apart.
-        ranking.outcomes = dict.fromkeys(OUTCOMES, 0) | {r["outcome"]: r["n"] for r in log_row_outcomes(log_df).collect()}
+        ranking.outcomes = dict.fromkeys(names, 0) | {r["outcome"]: r["n"] for r in log_row_outcomes(log_df).collect()}
     else:
         ranking.outcomes = dict(seen.get)
     log.info("log rows: %s", ranking.outcomes)

@@ -113,6 +113,49 @@ def stale_keys(store: DataFrame, published_keys: DataFrame, prefix: str = SERVIN
     return mine.join(published_keys.select("key"), "key", "left_anti").select("key", "value")
 
 
+def sweep_lists(store: DataFrame, listings: DataFrame, as_of, prefix: str = SERVING_PREFIX) -> DataFrame:
+    """key, value, n_removed: the store without list entries whose listing left the site by `as_of`.
+
+    A list is a JSON array of objects with item.cityid, item.projectId and
+    value, under a key of `prefix`. Entries are kept whole and in order. Every
+    other value, and a list without such entries, stays as it is stored.
+    """
+    left = listings.where(F.col("left_on") <= F.lit(str(as_of)).cast("date")).select(
+        F.col("city_id").cast("bigint").alias("_city"), F.col("item_id").cast("bigint").alias("_item")
+    )
+    is_list = F.col("key").startswith(prefix + "^") & F.ltrim("value").startswith("[")
+    entries = F.when(is_list, only_value(F.col("value"), "array<variant>"))
+
+    def number(e, path):
+        return F.try_variant_get(e, path, "string").try_cast("bigint")
+
+    def is_entry(e):
+        fields = ("$.item.cityid", "$.item.projectId", "$.value")
+        return F.forall(F.array(*[F.try_variant_get(e, f, "string") for f in fields]), lambda v: v.isNotNull())
+
+    lists = store.select("key", "value", entries.alias("_e")).where(F.forall("_e", is_entry))
+    rows = lists.select("key", "value", F.posexplode("_e").alias("_pos", "_entry")).select(
+        "key", "value", "_pos", number(F.col("_entry"), "$.item.cityid").alias("_city"),
+        number(F.col("_entry"), "$.item.projectId").alias("_item"),
+    )
+    gone = rows.join(left, ["_city", "_item"], "left_semi").groupBy("key", "value").agg(F.collect_set("_pos").alias("_gone"))
+    rest = F.filter(only_value(F.col("value"), "array<variant>"), lambda e, i: ~F.array_contains("_gone", i))
+    text = F.concat(F.lit("["), F.array_join(F.transform(rest, lambda e: F.to_json(e)), ","), F.lit("]"))
+    return store.select("key", "value").join(gone, ["key", "value"], "left").select(
+        "key",
+        F.when(F.col("_gone").isNull(), F.col("value")).otherwise(text).alias("value"),
+        F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
+    )
+
+
+# Expected-result SQL (DuckDB) of the sweep on 2026-11-21: how many entries each key loses.
+SWEPT_ENTRIES_SQL = """SELECT key, count(l.item_id)::INTEGER AS n_removed FROM (
+  SELECT key, unnest(CASE WHEN starts_with(key, 'recom_cid_andprojectid_to_hids^') AND json_valid(value) AND starts_with(value, '[{')
+    THEN CAST(value AS JSON[]) ELSE [NULL] END) AS e FROM kv_store WHERE value <> '[]'
+  UNION ALL SELECT key, NULL FROM kv_store WHERE value = '[]')
+LEFT JOIN listings l ON l.city_id = (e->>'$.item.cityid')::BIGINT AND l.item_id = (e->>'$.item.projectId')::BIGINT
+  AND l.left_on <= DATE '2026-11-21' GROUP BY key"""
+
 _ENTRIES = "array<struct<item:struct<cityid:string,projectId:string>,value:string>>"
 
 

@@ -93,7 +93,7 @@ def read_day_folders(
     """Parse the raw JSON log folders of the window, tagging each row with its folder day.
 
     Lines are read as text and parsed like the raw-line table, so keys in any
-    case are found; a line that is not JSON gives a row of nulls.
+    case are found; a line that is not JSON gives a row of nulls flagged `malformed`.
 
     A missing folder fails the scan unless `allow_missing_days`, in which case
     only the folders present are read.
@@ -106,8 +106,8 @@ def read_day_folders(
     if missing and not allow_missing_days:
         raise MissingLogDaysError(f"missing log folders for {', '.join(map(str, missing))} under {root}")
     if not present:
-        return spark.createDataFrame([], f"{LOG_FIELDS_SCHEMA}, log_date date")
+        return spark.createDataFrame([], f"{LOG_FIELDS_SCHEMA}, log_date date, malformed boolean")
     stamp = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{8})/accesslog_[0-9]{8}/", 1)
-    lines = spark.read.text([day_folder(root, d) for d in present])
+    lines = spark.read.option("lineSep", "\n").text([day_folder(root, d) for d in present])
     dated = lines.select(F.to_date(stamp, "yyyyMMdd").alias("log_date"), F.col("value").alias("line"))
-    return parse_log_lines(dated).select(*JOB_FIELDS, "log_date")
+    return parse_log_lines(dated).select(*JOB_FIELDS, "log_date", "malformed")

@@ -5,6 +5,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from simrec import jobs
 from simrec.plans import similar_items as si
 from simrec.sources import json_lines as jl
@@ -239,5 +241,7 @@ def test_the_daily_job_publishes_through_a_client(spark):
 def test_rows_of_the_log_are_counted_by_outcome(spark):
     rows = spark.createDataFrame([("7", "3", r["projectId"]) for r in DAY[:4]] + [("7", "x", "1000030000519"), (None, None, None)], "userId string, cityId string, projectId string")
     assert si.rank_log(rows).outcomes == {"kept": 2, "filtered": 2, "bad_item": 1, "bad_city": 1}
+    flagged = rows.withColumn("malformed", F.col("projectId").isNull())
+    assert si.rank_log(flagged).outcomes == {"kept": 2, "filtered": 1, "bad_item": 1, "bad_city": 1, "malformed": 1}
     rejected = si.rank_log(rows.where("cityId = 'x'"))
     assert rejected.ranked.count() == 0 and rejected.outcomes == {"kept": 0, "filtered": 0, "bad_item": 0, "bad_city": 1}

@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from simrec.operators.covisit import UKEY, covisit_cte_sql, user_key
 from simrec.operators.skew import SALT, copy_to_salts, salt_counts, salted_sides
@@ -120,7 +119,6 @@ def train_item_factors(
     max_iter: int = 150,
     value_tol: float | None = None,
     drop_below: float = 1e-6,
-    checkpoint_every: int = 4,
     full_basis_items: int = 128,
     shifted: bool = True,
     hot_key_visits: int = 200_000,
@@ -132,10 +130,9 @@ def train_item_factors(
     value is at most `drop_below` times the largest are dropped. Iteration
     stops when the top-k Ritz subspace moves by less than `tol` (or, with
     `value_tol`, when the top-k values change by less than that relative
-    amount, which is enough for the spectrum alone). The basis is kept on
-    executors between iterations and written with a reliable checkpoint every
-    `checkpoint_every` iterations, so a lost executor recomputes at most that
-    many iterations. A group with at most `full_basis_items` items uses a
+    amount, which is enough for the spectrum alone). Every iteration's basis is
+    written with a reliable checkpoint, so a lost executor recomputes at most
+    one iteration and plans stay short. A group with at most `full_basis_items` items uses a
     basis as wide as its item count, which makes one iteration exact.
 
     The basis vectors are plain double columns q0..q{b-1}, so both sparse
@@ -200,7 +197,6 @@ def train_item_factors(
     )
 
     state = {g: {} for g in plan}
-    wide = previous = None
     it = 0
     while True:
         it += 1
@@ -210,15 +206,8 @@ def train_item_factors(
         y_copies = copy_to_salts(y, by + [UKEY], user_salts) if SALT in user_key_cols else y
         z = v_user.join(y_copies, user_key_cols).groupBy(*by, *ITEM).agg(
             *[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
-        wide = q.join(z, by + ITEM)
-        if it % checkpoint_every == 0:
-            wide = wide.checkpoint(eager=True)
-        else:
-            wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+        wide = q.join(z, by + ITEM).checkpoint(eager=True)
         grams = _gram(wide, by, qs, zs)
-        if previous is not None:
-            previous.unpersist()
-        previous = wide
         done = True
         for g, p in plan.items():
             m, h, s_ = grams[g]

@@ -184,13 +184,18 @@ class MergeEncoder:
             for v, w in zip(vs, ws):
                 if w not in self.known[v]:
                     new[v].add(w)
-        todo = sorted(((len(w), w, v) for v, ws in enumerate(new) for w in ws))
-        short = [x for x in todo if x[0] <= SHORT]
-        for i in range(0, len(short), 8192):
-            part = short[i : i + 8192]
-            for (_, w, v), ids in zip(part, self.merge_together([w for _, w, _ in part], np.array([v for *_, v in part]))):
+        todo = [w for ws in new for w in ws]
+        variant = np.repeat(np.arange(VARIANTS), [len(ws) for ws in new])
+        lengths = np.fromiter(map(len, todo), np.int64, len(todo))
+        by_length = np.argsort(lengths, kind="stable")
+        n_short = int((lengths <= SHORT).sum())
+        for i in range(0, n_short, 8192):
+            part = by_length[i : min(i + 8192, n_short)]
+            some, vs = [todo[j] for j in part.tolist()], variant[part]
+            for w, v, ids in zip(some, vs.tolist(), self.merge_together(some, vs)):
                 self.known[v][w] = ids
-        for _, w, v in todo[len(short) :]:
+        for j in by_length[n_short:].tolist():
+            v, w = int(variant[j]), todo[j]
             self.known[v][w] = self.merge_alone(w, v)
         return [np.frombuffer(b"".join([self.known[v][w] for v, w in zip(vs, ws)]), "<i4") for vs, ws in zip(drawn, words)]
 

@@ -1,11 +1,12 @@
 """SentencePiece merge-type encoding with seeded dropout, and decoding.
 
 Encoding starts from characters and always applies the best-scored merge of two
-neighbours (the leftmost of equals). With dropout, a keyed hash of the merge and
-its place decides whether it is skipped, so a text gets other pieces under
-another seed, yet the same pieces in every run. Joining the pieces always gives
-the text back: characters outside the vocabulary, the space mark itself among
-them, are written as their bytes.
+neighbours (the leftmost of equals). With dropout, each merge that is due in a
+word is skipped by a draw of its own, a hash of the seed, the document, the
+word's place in it and the merge's turn. So a word is split anew wherever it
+stands, and a text gets other pieces under another seed, yet the same pieces in
+every run. Joining the pieces always gives the text back: characters outside the
+vocabulary, the space mark itself among them, are written as their bytes.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,6 @@ from simrec.llm.rows import read_documents
 from simrec.llm.token_files import portions
 
 DROPOUT = 0.1
-#: Each word of a text draws one of so many sets of skipped merges.
-VARIANTS = 8
 SPACE = "▁"
 #: Longer words, which are rare, are merged one by one.
 SHORT = 48
@@ -35,6 +36,7 @@ _WORDS = re.compile(r" +[^ ]*")
 _NEVER = 1 << 60
 _GONE = -(1 << 40)
 _MASK = (1 << 64) - 1
+_STRIDE = 0x9E3779B97F4A7C15
 
 
 def mix(x):
@@ -49,7 +51,14 @@ def mix(x):
 
 
 class MergeEncoder:
-    """Encodes words under (seed, variant); each pair of word and variant is worked out once while the cache lasts."""
+    """Encodes texts; each way to split a word is worked out once while the cache lasts.
+
+    The ways to split a short word form a tree. Its root is the word without
+    skipped merges, and a branch skips one more of the merges that its parent
+    makes after the parent's own last skip. Every word of a text starts at the
+    root and draws how many merges pass before the next skip, until no merge is
+    left to skip. The draws are independent, so the tree limits no outcome.
+    """
 
     def __init__(self, model: bytes, dropout: float, seed: int, most: int = 400_000):
         sp = SentencePieceProcessor(model_proto=model)
@@ -83,21 +92,34 @@ class MergeEncoder:
         for i in symbols.values():
             self.place[i] = place[sp.get_score(i)]
         self.limit, self.seed = int(dropout * 2**64), mix(seed & _MASK)
-        self.most, self.known = most, [{} for _ in range(VARIANTS)]
+        # Chances that SHORT, ..., 2, 1 merges in a row are not skipped.
+        self.pass_chances = np.cumprod(np.full(SHORT, 1.0 - dropout))[::-1].copy()
+        self.most = most
+        self._forget()
 
-    def _candidates(self, variant, at, left, right):
-        """Merged piece and its place in the order, `_NEVER` if there is no such merge or it is skipped."""
+    def _forget(self) -> None:
+        self.roots: dict[str, int] = {}
+        self.branches: dict[int, int] = {}
+        # For each node: the word, the skipped turns as bits, the merges after the last skip, and the piece ids.
+        self.words: list[str] = []
+        self.skips: list[int] = []
+        self.left = bytearray()
+        self.ids: list[bytes] = []
+
+    def _candidates(self, left, right):
+        """Merged piece and its place in the order, `_NEVER` if there is no such merge."""
         key = (left << 24) | right
         slot = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         good = (self.pairs[slot] == key) & (left >= 0) & (right >= 0)
         piece = self.merged[slot]
-        if self.limit:
-            drawn = mix(mix(np.uint64(self.seed) ^ ((variant << 32) | at).astype(np.uint64)) ^ key.astype(np.uint64))
-            good &= drawn >= np.uint64(min(self.limit, _MASK))
         return piece, np.where(good, self.place[piece], _NEVER)
 
-    def merge_together(self, words: list[str], variants: np.ndarray) -> list[list[int] | bytes]:
-        """Merge many short words at once: in each step, every word makes its best merge."""
+    def merge_together(self, words: list[str], skips: list[int]) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of many short words, and how many merges were due in each.
+
+        In each turn, every word makes its best merge, or skips it for good if
+        that turn's bit is set in `skips`.
+        """
         lengths = np.array([len(w) for w in words])
         n, width = len(words), int(lengths.max())
         inside = np.arange(width) < lengths[:, None]
@@ -107,43 +129,52 @@ class MergeEncoder:
         before = np.tile(np.arange(-1, width), (n, 1))
         merged, order = np.zeros((n, width + 1), np.int64), np.full((n, width + 1), _NEVER, np.int64)
         r, c = np.nonzero(inside[:, 1:])
-        merged[r, c], order[r, c] = self._candidates(variants[r], c, symbol[r, c], symbol[r, c + 1])
-        rows = np.arange(n)
-        while len(rows):
-            c = order[rows].argmin(axis=1)
-            open_ = order[rows, c] < _NEVER
-            rows, c = rows[open_], c[open_]
+        merged[r, c], order[r, c] = self._candidates(symbol[r, c], symbol[r, c + 1])
+        size = -(-max(s.bit_length() for s in skips) // 8)
+        skipped = np.unpackbits(np.frombuffer(b"".join([s.to_bytes(size, "little") for s in skips]), np.uint8).reshape(n, size), axis=1, bitorder="little").astype(bool)
+        live, turns = np.arange(n), np.zeros(n, np.int64)
+        for turn in count():
+            c = order[live].argmin(axis=1)
+            open_ = order[live, c] < _NEVER
+            live, c = live[open_], c[open_]
+            if not len(live):
+                break
+            turns[live] += 1
+            rows = live
+            if turn < skipped.shape[1]:
+                skip = skipped[live, turn]
+                order[live[skip], c[skip]] = _NEVER
+                rows, c = live[~skip], c[~skip]
             gone = after[rows, c]
             symbol[rows, c] = merged[rows, c]
             symbol[rows, gone], order[rows, gone] = _GONE, _NEVER
             follow = np.minimum(after[rows, gone], width)
             after[rows, c] = follow
             before[rows, follow] = c
-            merged[rows, c], order[rows, c] = self._candidates(variants[rows], c, symbol[rows, c], symbol[rows, follow])
+            merged[rows, c], order[rows, c] = self._candidates(symbol[rows, c], symbol[rows, follow])
             lead = before[rows, c]
             has = lead >= 0
             r, p, q = rows[has], lead[has], c[has]
-            merged[r, p], order[r, p] = self._candidates(variants[r], p, symbol[r, p], symbol[r, q])
+            merged[r, p], order[r, p] = self._candidates(symbol[r, p], symbol[r, q])
         left = symbol != _GONE
         flat, ends = symbol[left], np.cumsum(left.sum(axis=1))
         plain = np.logical_and.reduceat((flat >= 0) & (flat < self.n_pieces), np.r_[0, ends[:-1]])
         data = flat.astype("<i4").tobytes()
         starts = np.r_[0, ends[:-1]]
-        return [data[4 * a : 4 * b] if ok else self._spelled(flat[a:b].tolist()) for a, b, ok in zip(starts.tolist(), ends.tolist(), plain.tolist())]
+        ids = [data[4 * a : 4 * b] if ok else self._spelled(flat[a:b].tolist()) for a, b, ok in zip(starts.tolist(), ends.tolist(), plain.tolist())]
+        return ids, turns
 
-    def merge_alone(self, word: str, variant: int) -> bytes:
-        """Merge one word with an agenda of candidates."""
+    def merge_alone(self, word: str, skips: Iterable[bool]) -> bytes:
+        """Merge one word with an agenda of candidates; `skips` says for each merge that is due whether it is skipped."""
         symbol = self.char_ids[np.frombuffer(word.encode("utf-32-le"), "<u4")].tolist()
         n = len(symbol)
-        after, before, agenda = list(range(1, n + 1)), list(range(-1, n - 1)), []
+        after, before, agenda, skips = list(range(1, n + 1)), list(range(-1, n - 1)), [], iter(skips)
 
         def push(i: int, j: int) -> None:
             key = (symbol[i] << 24) | symbol[j]
             if symbol[i] >= 0 and symbol[j] >= 0 and key in self.merges:
-                drawn = mix(mix(self.seed ^ ((variant << 32) | i)) ^ key)
-                if drawn >= self.limit:
-                    piece = self.merges[key]
-                    heapq.heappush(agenda, (int(self.place[piece]), i, j, key, piece))
+                piece = self.merges[key]
+                heapq.heappush(agenda, (int(self.place[piece]), i, j, key, piece))
 
         for i in range(n - 1):
             push(i, i + 1)
@@ -151,6 +182,8 @@ class MergeEncoder:
             _, i, j, key, piece = heapq.heappop(agenda)
             if symbol[i] is None or after[i] != j or symbol[j] is None or (symbol[i] << 24) | symbol[j] != key:
                 continue
+            if next(skips):
+                continue
             symbol[i], symbol[j], after[i] = piece, None, after[j]
             if after[i] < n:
                 before[after[i]] = i
@@ -170,34 +203,63 @@ class MergeEncoder:
                 ids += [self.byte_ids[b] for b in char.encode()]
         return np.array(ids, "<i4").tobytes()
 
+    def _add(self, words: list[str], skips: list[int]) -> list[int]:
+        """New nodes for short words with the given skipped turns."""
+        nodes = [0] * len(words)
+        by_length = sorted(range(len(words)), key=[len(w) for w in words].__getitem__)
+        for i in range(0, len(words), 8192):
+            part = by_length[i : i + 8192]
+            some, bits = [words[j] for j in part], [skips[j] for j in part]
+            ids, turns = self.merge_together(some, bits)
+            for k, j in enumerate(part, len(self.ids)):
+                nodes[j] = k
+            self.words += some
+            self.skips += bits
+            self.left += bytes([t - s.bit_length() for t, s in zip(turns.tolist(), bits)])
+            self.ids += ids
+        return nodes
+
+    def _branch(self, keys: list[int]) -> list[int]:
+        """The nodes that skip one more merge; a key is parent * SHORT + merges that pass before the skip."""
+        new = [k for k in keys if k not in self.branches]
+        if new:
+            parents = [k // SHORT for k in new]
+            skips = [self.skips[p] | 1 << self.skips[p].bit_length() + k % SHORT for p, k in zip(parents, new)]
+            self.branches.update(zip(new, self._add([self.words[p] for p in parents], skips)))
+        return [self.branches[k] for k in keys]
+
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each text; `keys` tell apart texts that should draw different merges."""
-        if sum(map(len, self.known)) > self.most:
-            self.known = [{} for _ in range(VARIANTS)]
-        words = [_WORDS.findall(" " + t) if t else [] for t in texts]
-        drawn = [
-            (mix(np.uint64(mix(self.seed ^ (k & _MASK))) + np.arange(len(ws), dtype=np.uint64)) % np.uint64(VARIANTS)).tolist() if self.limit else [0] * len(ws)
-            for k, ws in zip(keys, words)
-        ]
-        new = [set() for _ in range(VARIANTS)]
-        for vs, ws in zip(drawn, words):
-            for v, w in zip(vs, ws):
-                if w not in self.known[v]:
-                    new[v].add(w)
-        todo = [w for ws in new for w in ws]
-        variant = np.repeat(np.arange(VARIANTS), [len(ws) for ws in new])
-        lengths = np.fromiter(map(len, todo), np.int64, len(todo))
-        by_length = np.argsort(lengths, kind="stable")
-        n_short = int((lengths <= SHORT).sum())
-        for i in range(0, n_short, 8192):
-            part = by_length[i : min(i + 8192, n_short)]
-            some, vs = [todo[j] for j in part.tolist()], variant[part]
-            for w, v, ids in zip(some, vs.tolist(), self.merge_together(some, vs)):
-                self.known[v][w] = ids
-        for j in by_length[n_short:].tolist():
-            v, w = int(variant[j]), todo[j]
-            self.known[v][w] = self.merge_alone(w, v)
-        return [np.frombuffer(b"".join([self.known[v][w] for v, w in zip(vs, ws)]), "<i4") for vs, ws in zip(drawn, words)]
+        if len(self.ids) > self.most:
+            self._forget()
+        split = [_WORDS.findall(" " + t) if t else [] for t in texts]
+        words, sizes = list(chain.from_iterable(split)), np.array([len(ws) for ws in split], np.int64)
+        ends = np.cumsum(sizes)
+        places = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        drawn = mix(np.repeat(np.array([mix(self.seed ^ (k & _MASK)) for k in keys], np.uint64), sizes) + places.astype(np.uint64))
+        new = [w for w in set(words) if len(w) <= SHORT and w not in self.roots]
+        if new:
+            self.roots.update(zip(new, self._add(new, [0] * len(new))))
+        node = np.fromiter(map(self.roots.get, words, repeat(-1)), np.int64, len(words))
+        long_words = {i: self.merge_alone(words[i], self._draws(int(drawn[i]))) for i in np.flatnonzero(node < 0).tolist()}
+        live = np.flatnonzero(node >= 0)
+        while len(live):
+            drawn[live] += np.uint64(_STRIDE)
+            chance = (mix(drawn[live]) >> np.uint64(11)).astype(np.float64) * 2.0**-53
+            passed = SHORT - np.searchsorted(self.pass_chances, chance, "right")
+            skips = passed < np.frombuffer(bytes(self.left), np.uint8)[node[live]]
+            live, passed = live[skips], passed[skips]
+            branch, which = np.unique(node[live] * SHORT + passed, return_inverse=True)
+            node[live] = np.array(self._branch(branch.tolist()), np.int64)[which]
+        ids = list(map(self.ids.__getitem__, node.tolist())) if self.ids else [b""] * len(words)
+        for i, x in long_words.items():
+            ids[i] = x
+        return [np.frombuffer(b"".join(ids[e - n : e]), "<i4") for e, n in zip(ends.tolist(), sizes.tolist())]
+
+    def _draws(self, key: int) -> Iterator[bool]:
+        """Whether each merge in turn is skipped."""
+        for turn in count(1):
+            yield mix((key + turn * _STRIDE) & _MASK) < self.limit
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
@@ -213,6 +275,7 @@ def encode_pieces(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed:
 
     Null and empty texts have no pieces and decode to an empty text. Repeated
     rows get the same pieces; equal texts under different ids usually do not.
+    A text without an id draws by its checksum.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +283,8 @@ def encode_pieces(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed:
         for batch in batches:
             texts, keys = [t or "" for t in batch.column("text").to_pylist()], batch.column("doc_id")
             for part in portions(texts):
-                ids = enc.encode(texts[part], [k or 0 for k in keys[part.start : part.stop].to_pylist()])
+                known = zip(keys[part.start : part.stop].to_pylist(), texts[part])
+                ids = enc.encode(texts[part], [zlib.crc32(t.encode()) if k is None else k for k, t in known])
                 ends = np.cumsum([0, *map(len, ids)])
                 same = [enc.decode(x.tolist()) == t for x, t in zip(ids, texts[part])]
                 pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))

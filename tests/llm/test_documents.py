@@ -143,13 +143,28 @@ def test_merge_dropout(odd):
     assert [x.tolist() for x in plain.encode(texts, [0] * len(texts))] == reference.encode(texts)
     varied = merge_dropout.MergeEncoder(model, 0.3, 1)
     for w in (" together", " x\nAnd", " Größe", " " * 7 + "ab"):
-        assert varied.merge_alone(w, 3) == varied.merge_together([w], np.array([3]))[0] or isinstance(w, str) and varied.encode([w[1:]], [0])
+        for skips in (0, 1, 0b100, 0b1011):
+            turns = itertools.chain(map(int, reversed(f"{skips:b}")), itertools.repeat(0))
+            assert varied.merge_alone(w, turns) == varied.merge_together([w], [skips])[0][0]
     first, second = (merge_dropout.encode_pieces(odd, model, 0.3, seed).collect() for seed in (1, 2))
     assert all(r.lossless for r in first + second)
     assert Counter(map(str, first)) != Counter(map(str, second))
     assert Counter(map(str, first)) == Counter(map(str, merge_dropout.encode_pieces(odd, model, 0.3, 1).collect()))
 
 
+def test_every_word_draws_its_own_skips():
+    varied = merge_dropout.MergeEncoder(merge_dropout.read_model(), 0.1, 1)
+    word, n, rng = "international", 4000, random.Random(0)
+    expected = Counter(varied.merge_alone(" " + word, iter(lambda: rng.random() < 0.1, None)) for _ in range(n))
+    # At the same place of many documents, and at many places of one.
+    documents = Counter(x.tobytes() for x in varied.encode([word] * n, list(range(n))))
+    places = varied.encode([" ".join([word] * n)], [7])[0].tobytes()
+    assert len(documents) > 30 and len(expected) > 30
+    assert all(abs(documents[x] - expected[x]) < 0.04 * n for x in documents | expected)
+    assert abs(len(places) - sum(len(x) * k for x, k in expected.items())) < 0.05 * len(places)
+    assert len({places[i : i + 80] for i in range(0, len(places) - 80, 80)}) > 50
+
+
 def test_token_counts_take_the_best_path(odd):
     vocabulary = {"▁": -2.0, "a": -2.0, "b": -3.0, "ab": -4.0, "▁a": -4.0, "ba": -5.0, "aba": -6.0}
     counter = token_counts.TokenCounter(vocabulary)

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|[\s"'/])hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d+)""", re.I)
-_OPEN = re.compile(r"(?:^|\s)open(?=[\s=/]|$)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
+_NOT_SHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+_NUMBER = re.compile(r"\s*(\d+)")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Their content is text up to the end tag.
@@ -166,8 +166,19 @@ def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
     return out
 
 
+def attributes(node: Node) -> dict[str, str]:
+    """Attribute values by lower-case name; of equal names the first counts, and an attribute without a value has an empty one."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(node.attrs) if node.attrs else ():
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 def is_hidden(node: Node) -> bool:
-    return node.name in UNSEEN or bool(node.attrs) and bool(_HIDDEN.search(node.attrs)) or node.name == "dialog" and not _OPEN.search(node.attrs)
+    if node.name in UNSEEN:
+        return True
+    given = attributes(node)
+    return "hidden" in given or bool(_NOT_SHOWN.search(given.get("style", ""))) or node.name == "dialog" and "open" not in given
 
 
 def render(root: Node) -> str:
@@ -209,7 +220,7 @@ def render(root: Node) -> str:
                 flows.append(Flow())
             steps.append(("close", node))
             shown = node.children
-            if name == "details" and not _OPEN.search(node.attrs):
+            if name == "details" and "open" not in attributes(node):
                 shown = [c for c in shown if isinstance(c, Node) and c.name == "summary"][:1]
             steps += [("open", c) for c in reversed(shown)]
             continue
@@ -222,7 +233,7 @@ def render(root: Node) -> str:
             inner = flows.pop().lines
             flow = flows[-1]
             if name in ("td", "th") and tables:
-                span = _SPAN.search(node.attrs)
+                span = _NUMBER.match(attributes(node).get("colspan", ""))
                 if not tables[-1]:
                     tables[-1].append([])
                 tables[-1][-1].append((inner, min(MAX_SPAN, max(1, int(span[1]))) if span else 1))

@@ -247,3 +247,16 @@ def test_page_layout(spark):
     odd_pages = [None, "", "plain", "<", "<div", "<p a='", "</p></td>", "<td>x", "<b>" * 30_000 + "deep"]
     rows = html_text.extract_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(odd_pages)], "page_id long, url string, html string")).collect()
     assert len(rows) == len(odd_pages) and rows[7].text == "x" and rows[8].text == "deep" and rows[0].text == ""
+
+
+def test_only_attributes_hide_elements():
+    shown = [
+        '<a title="The hidden cost">x</a>', '<div class="hidden md:block">x</div>', "<body class='menu hidden wide'>x", "<p data-hidden=1 id=hidden>x",
+        '<p title="style=display:none">x', '<p data-style="display:none">x', '<details title="now" open>x</details>', '<p title = "a > b hidden ">x',
+    ]
+    unseen = [
+        "<p hidden>x", "<p HIDDEN=''>x", '<p class="a"hidden>x', "<div id=a hidden/>x", '<p style="color: red; Display : none">x', "<p style=visibility:hidden>x",
+        "<p style='font: \"a\"; display:none'>x", '<details title="an open door">x</details>', '<dialog class="not open">x</dialog>',
+    ]
+    assert [html_text.visible_text(p) for p in shown] == ["x"] * len(shown)
+    assert [html_text.visible_text(p) for p in unseen] == [""] * len(unseen)

@@ -4,15 +4,17 @@ An Aho-Corasick automaton over the vocabulary reports every piece that ends at
 each character. A Viterbi pass keeps, for each position, the best score and the
 number of pieces on that path, so nothing has to be traced back.
 
-Rules of the tokenizer that are kept exactly: a word starts at its space; of
-equally good paths the one whose last piece starts first wins; a character that
-is no piece costs the lowest score minus 10 and counts as its UTF-8 bytes.
+Rules of the tokenizer that are kept exactly: a word starts with all spaces
+before it, so pieces of several spaces match; of equally good paths the one whose
+last piece starts first wins; a character that is no piece costs the lowest score
+minus 10 and counts as its UTF-8 bytes.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +28,7 @@ from simrec.llm.rows import read_documents
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 def unigram_vocabulary(model: bytes) -> dict[str, float]:
@@ -78,10 +81,10 @@ class TokenCounter:
             return 0, 0.0
         if len(self.known) > self.most:
             self.known = {}
-        words = text.replace(SPACE, " ").split(" ")
+        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
         for w in words:
             if w not in self.known:
-                self.known[w] = self.best_path(SPACE + w)
+                self.known[w] = self.best_path(w)
         counts, scores = zip(*map(self.known.__getitem__, words))
         return sum(counts), math.fsum(scores)
 

@@ -185,6 +185,15 @@ def test_token_counts_take_the_best_path(odd):
     assert token_counts.count_tokens(odd, merge_dropout.read_model()).count() == odd.count()
 
 
+def test_token_counts_know_pieces_of_several_spaces():
+    counter = token_counts.TokenCounter({"▁": -2.0, "▁▁": -2.5, "▁▁▁▁": -3.0, "a": -2.0, "▁a": -3.0, "b": -4.0})
+    assert counter.count(" " * 4 + "a") == (2, -6.0)  # four spaces, then the word with its own
+    for text in ("a", " ", "a  b", "  a\n    b   ", "a" + " " * 9 + "b a", "▁▁ b"):
+        assert counter.count(text) == counter.best_path("▁" + text.replace(" ", "▁"))
+    indented = token_counts.counter(merge_dropout.read_model())
+    assert indented.count(" " * 7 + "a")[0] < 4
+
+
 def test_mixture_meets_its_weights(documents, odd):
     docs = documents([words(i, 40) for i in range(600)], sources=["a"] * 500 + ["b"] * 80 + [None] * 20)
     plan = mixing.plan_mixture(docs, target_entropy=0.9, max_repeats=4.0).toPandas()

@@ -210,6 +210,7 @@ class WordCache:
     space, so a text's ids are those of its words in a row. New Latin words are
     split into pieces, which are known more often, and new pieces go straight to
     the tokenizer's merge model. The caches start anew when they hold `most` entries.
+    A text that holds an added token, such as an end mark, goes to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 1_300_000):
@@ -217,7 +218,7 @@ class WordCache:
         if (pre["pre_tokenizer"] or {}).get("type") != "ByteLevel" or pre["normalizer"] or pre["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("a byte-level tokenizer without normalizer or prefix space is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t["content"] for t in pre["added_tokens"]]
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.most, self.words, self.pieces = most, Known(self._word), Known(self._piece)
 
@@ -225,16 +226,22 @@ class WordCache:
         tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
         return b"".join([t.id.to_bytes(4, "little") for t in tokens])
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _word(self, word: str) -> bytes:
         if max(word) > _LAST_LATIN:
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._whole(word)
         return b"".join(map(self.pieces.__getitem__, _LATIN_PIECES.findall(word)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.words) + len(self.pieces) > self.most:
             self.words.clear()
             self.pieces.clear()
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, _PIECES.findall(t))), "<u4") for t in texts]
+        return [
+            np.frombuffer(self._whole(t) if any(a in t for a in self.added) else b"".join(map(self.words.__getitem__, _PIECES.findall(t))), "<u4")
+            for t in texts
+        ]
 
 
 @lru_cache(1)

@@ -118,10 +118,11 @@ def test_packed_ids_come_back():
             assert (token_files.unpack(packed, sizes, n) == ids).all()
 
 
-def test_token_files(spark, odd):
+def test_token_files(spark, odd, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    assert tokenizer.encode("a<|endoftext|>", add_special_tokens=False).ids[-1] == 50256
+    odd = odd.unionByName(documents(["one <|endoftext|> two", "<|endoftext|>", "<|endoftext|"], [20, 21, 22]))
     folder = work_dir(spark, "token-test")
     with open(path) as f:
         files = token_files.write_token_files(odd, folder, f.read())

@@ -31,9 +31,8 @@ from simrec.llm.rows import read_documents
 TRAIN_DOCS = 1500
 #: A form explains toxic documents if at least so many have it, and so few clean ones for each of them.
 MIN_TOXIC, CLEAN_SHARE = 3, 0.02
-#: Words on either side of a labelled token that training sees, and most such windows from one document.
+#: Words on either side of a toxic token that training sees; clean documents are seen whole, in windows of the same length.
 WINDOW = 8
-MAX_WINDOWS = 12
 SLOTS = 1 << 18
 STEPS = 100
 PREDICT_AT = 0.7
@@ -136,15 +135,17 @@ def fit_field(texts: list[str], toxic: list[int]) -> TokenField:
             at = [i for i, w in enumerate(doc) if w in marked]
         else:
             at = range(WINDOW, len(doc) + WINDOW, 2 * WINDOW + 1)
-        at = at[:: -(-len(at) // MAX_WINDOWS) or 1]
         parts = [[w for w in doc[max(0, i - WINDOW) : i + WINDOW + 1] if w in marked or w in clean] for i in at]
         for part in parts:
             tokens += part
             labels += [int(bool(y) and w in marked) for w in part]
             lengths.append(len(part))
-    known = {w: slots(w) for w in set(tokens)}
-    ids = np.fromiter((s for w in tokens for s in known[w]), np.int64)
-    owner = np.repeat(np.arange(len(tokens)), [len(known[w]) for w in tokens])
+    # Features are summed once for each different word, then handed to its tokens.
+    number = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
+    word = np.fromiter(map(number.__getitem__, tokens), np.int64, len(tokens))
+    features = [slots(w) for w in number]
+    ids = np.array([s for f in features for s in f], np.int64)
+    owner = np.repeat(np.arange(len(number)), [len(f) for f in features])
     label, lengths = np.array(labels), np.array(lengths)
     after = np.ones(len(label), bool)
     after[np.cumsum(lengths) - 1] = False
@@ -154,10 +155,10 @@ def fit_field(texts: list[str], toxic: list[int]) -> TokenField:
     squares, bias_squares, pair_squares = np.full(SLOTS, 1e-6), 1e-6, np.full((2, 2), 1e-6)
     weights = np.zeros(SLOTS)
     for _ in range(STEPS):
-        evidence = bias + np.bincount(owner, weights[ids], len(label))
+        evidence = bias + np.bincount(owner, weights[ids], len(number))[word]
         marginal, joint = chain_marginals(evidence, lengths, model.pairs)
         error = label - marginal
-        slope = np.bincount(ids, error[owner], SLOTS) - 0.01 * weights
+        slope = np.bincount(ids, np.bincount(word, error, len(number))[owner], SLOTS) - 0.01 * weights
         squares += slope**2
         weights += 0.5 * slope / np.sqrt(squares)
         bias_squares += error.sum() ** 2

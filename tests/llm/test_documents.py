@@ -250,6 +250,15 @@ def test_toxic_documents_are_found(spark, documents, odd):
     assert toxicity.score_texts(odd, toxicity.train(docs, labels.where("false"))).where("score >= 0.5").count() == 0
 
 
+def test_all_words_of_clean_documents_count():
+    # Labels and insults are made up for the test.
+    toxic = [words(i, 40) + " idiot" for i in range(30)]
+    clean = [" ".join([words(i, 17 * k + 5), "idiotic", words(i + 99, 17 * (60 - k))]) for i, k in enumerate([1, 2, 3, 4] * 10)]
+    model = toxicity.fit_field([*toxic, *clean], [1] * len(toxic) + [0] * len(clean))
+    assert model.evidence("idiot") > 0 > model.evidence("idiotic")
+    assert model.evidence("idiotic") < model.evidence("idiotism") - 1
+
+
 def test_page_layout(spark):
     page = """<title>no</title><p>One<p>Two<br>lines<ul><li>a<li>b</ul><table><tr><th>Name<th>Qty<tr><td>pie<td>3</table>
     <div hidden>no</div><p style="display:none">no</p><script>"</p>"</script>&lt;end"""

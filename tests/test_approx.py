@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from simrec.operators import approx
 from simrec.operators import covisit as cv
 from simrec.operators import ranking as rk

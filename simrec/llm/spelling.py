@@ -24,7 +24,7 @@ MIN_LETTERS, MIN_COUNT = 6, 5
 RATIO = 5
 #: Distinct words that one task counts before it passes them on.
 COUNTED_WORDS = 500_000
-#: Aim for the words of a cell, and the words whose letter counts decide where cells are cut. Neither changes the result.
+#: Aim for the words of a cell, and for the words, picked by hash, whose letter counts decide where cells are cut. Neither changes the result.
 CELL_WORDS, SAMPLE_WORDS = 50_000, 50_000
 LEAF = 64
 
@@ -171,7 +171,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     words = words.withColumn("length", F.length("word"))
     sizes = {r.length: r.n for r in words.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    sample = [r.word for r in words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).select("word").collect()]
+    part = min(1.0, SAMPLE_WORDS / max(1, sum(sizes.values())))
+    sample = [r.word for r in words.where(F.abs(F.hash("word") / 2.0**31) <= part).select("word").collect()]
     trees = cells(sample, sizes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,9 +13,9 @@ Two rewrites keep the plan off the quadratic paths without changing results:
   since ranking never reads cross-city similarities; anchors are found
   separately as the items of users with two or more items.
 * Latent candidates are scored only for anchors with fewer than N co-visited
-  items in their city. Of those candidates the top N by latent are kept
-  before co-visited ones are removed, which leaves at least the N - n_jaccard
-  latent-tier winners needed.
+  items in their city, in blocks that could still win (see `products`). The top
+  N by latent are kept before co-visited ones are removed, which leaves at
+  least the N - n_jaccard latent-tier winners needed.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from simrec.operators.covisit import (
     PAIR,
 )
 from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows, train_item_factors
-from simrec.operators.ranking import city_candidates, top_n, with_factors
+from simrec.operators.products import largest_products
+from simrec.operators.ranking import top_n, with_factors
 from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_outcome, log_row_outcomes
 from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days
@@ -118,14 +119,10 @@ def rank_similar_items(
         .where((F.col("n_jac") < top_n_items) & (F.col("n_jac") < F.col("n_city") - 1))
         .select(*by, *ITEM, "n_jac")
     )
-    need_f = with_factors(need, factors, tuple(by), name="a_factors")
-    items_f = with_factors(items, factors, tuple(by))
-    cands = city_candidates(need_f, items_f, tuple(by), anchor_cols=("n_jac", "a_factors"), item_cols=("factors",))
-    cands = cands.withColumn("latent", factor_dot("a_factors", "rec_factors", dim)).withColumn(
-        "score", F.round("latent", 9)
-    )
-    lat_top = top_n(cands.select(*by, *ITEM, "rec_item_id", "n_jac", "latent", "score"), top_n_items, tuple(by), rank="_r")
+    lat_top = largest_products(
+        with_factors(need, factors, tuple(by)), with_factors(items, factors, tuple(by)), top_n_items, dim, tuple(by))
     lat_top = lat_top.join(partners.select(*by, *ITEM, "rec_item_id"), by + ITEM + ["rec_item_id"], "left_anti")
+    lat_top = lat_top.join(need, by + ITEM)
     w = Window.partitionBy(*by, *ITEM).orderBy(F.col("score").desc(), F.col("rec_item_id").asc())
     lat_rows = (
         lat_top.withColumn("_r", F.row_number().over(w))

@@ -18,6 +18,7 @@ from simrec.operators import indexing as ix
 from simrec.operators import latent as lt
 from simrec.operators import personal
 from simrec.operators import ranking as rk
+from simrec.operators import svd
 from simrec.operators import text as tx
 from simrec.operators import visits as vs
 from simrec.plans import monitoring
@@ -254,15 +255,15 @@ def popular_items_per_city(spark, data_dir):
 # Latent factors ----------------------------------------------------------------------------
 
 def svd_spectrum(spark, data_dir):
-    return lt.spectrum(all_visits(spark, data_dir), k=10)
+    return svd.spectrum(all_visits(spark, data_dir), k=10)
 
 
 def approx_svd_spectrum(spark, data_dir):
-    return lt.spectrum(all_visits(spark, data_dir), k=10, approx=True).withColumnRenamed("sigma", "sigma_est")
+    return svd.spectrum(all_visits(spark, data_dir), k=10, approx=True).withColumnRenamed("sigma", "sigma_est")
 
 
 def svd_item_factors(spark, data_dir):
-    return lt.train_item_factors(all_visits(spark, data_dir), rank=9).factors
+    return svd.train_item_factors(all_visits(spark, data_dir), rank=9).factors
 
 
 def normalized_factors(spark, data_dir):

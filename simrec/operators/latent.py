@@ -1,44 +1,13 @@
-"""Latent item factors: the truncated SVD of the 0/1 user x item visit matrix, and factor algebra.
-
-The factors of an item are its row of V, the top right singular vectors of A
-(unscaled, uncentred). They are found by block subspace iteration with
-Rayleigh-Ritz on G = A^T A, run as Spark jobs:
-
-* the basis Q (items x b, b = rank + oversampling) lives in a DataFrame;
-* G Q = A^T (A Q) is two sparse products, each a join of the visits with a
-  long (key, j, value) table and a grouped sum with map-side combining, so hot
-  users and items are pre-aggregated before any shuffle;
-* the b x b Gram matrices Q^T Q, Q^T G Q and (GQ)^T (GQ) are summed per
-  partition with NumPy inside `mapInPandas` and then across partitions by
-  Spark; only these small matrices reach the driver, which solves the small
-  eigenproblems and sends back a b x b change of basis;
-* every iteration's basis is written with a reliable checkpoint, which cuts
-  the lineage and survives lost executors.
-
-Several independent problems (for example one per run date) iterate together,
-keyed by the `by` columns; their small matrices are kept per key.
-"""
+"""Algebra of listings' latent factors: products and lengths of factor rows."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from simrec.operators.covisit import UKEY, covisit_cte_sql, user_key
-from simrec.operators.skew import SALT, copy_to_salts, salt_counts, salted_sides
-from simrec.operators.visits import ITEM
-from simrec.session import checkpoint_dir
 
-log = logging.getLogger(__name__)
+from simrec.operators.covisit import covisit_cte_sql
 
 DIM = 9
-_GROUP = "_grp"
 
 
 def factor_dot(fa, fb, dim: int = DIM) -> Column:
@@ -77,292 +46,6 @@ def normalize_rows(factors: DataFrame, col: str = "factors", eps: float = 1e-9)
     return factors.withColumn(col, scaled)
 
 
-@dataclass
-class SvdResult:
-    """Factors per item, singular values per group key and iterations run."""
-
-    factors: DataFrame
-    sigma: dict = field(default_factory=dict)
-    iterations: int = 0
-
-
-def _sym(a):
-    return (a + a.T) / 2.0
-
-
-def _whiten(m: np.ndarray, rel: float) -> np.ndarray:
-    """B with B^T m B = I over the well-conditioned part of the symmetric PSD matrix m."""
-    lam, u = np.linalg.eigh(_sym(m))
-    top = lam.max() if lam.size else 0.0
-    keep = lam > max(top, 0.0) * rel
-    return u[:, keep] / np.sqrt(lam[keep])
-
-
-def _ritz(m: np.ndarray, h: np.ndarray):
-    """Ritz values (descending) and M-orthonormal Ritz coefficient vectors of H w = theta M w."""
-    b = _whiten(m, 1e-14)
-    theta, w = np.linalg.eigh(_sym(b.T @ h @ b))
-    order = np.argsort(theta)[::-1]
-    return theta[order], b @ w[:, order]
-
-
-def _group_key(row, by):
-    return tuple(row[c] for c in by)
-
-
-def train_item_factors(
-    visits: DataFrame,
-    rank: int = DIM,
-    by: tuple[str, ...] = (),
-    block: int = 48,
-    tol: float = 1e-7,
-    max_iter: int = 150,
-    value_tol: float | None = None,
-    drop_below: float = 1e-6,
-    full_basis_items: int = 128,
-    shifted: bool = True,
-    hot_key_visits: int = 200_000,
-) -> SvdResult:
-    """Top-`rank` right singular vectors of each group's 0/1 visit matrix.
-
-    `visits` holds distinct (user_id, city_id, item_id) rows plus the `by`
-    columns. k = min(rank, items, users) per group; directions whose singular
-    value is at most `drop_below` times the largest are dropped. Iteration
-    stops when the top-k Ritz subspace moves by less than `tol` (or, with
-    `value_tol`, when the top-k values change by less than that relative
-    amount, which is enough for the spectrum alone). Every iteration's basis is
-    written with a reliable checkpoint, so a lost executor recomputes at most
-    one iteration and plans stay short. A group with at most `full_basis_items` items uses a
-    basis as wide as its item count, which makes one iteration exact.
-
-    The basis vectors are plain double columns q0..q{b-1}, so both sparse
-    products are built-in grouped sums. The visits are kept twice, hash
-    partitioned by item and by user, so each product shuffles only its
-    aggregate. An item or user with more than `hot_key_visits` visits is
-    split over several sub-keys, so no task holds all of its visits.
-    """
-    spark = visits.sparkSession
-    checkpoint_dir(spark)
-    by = list(by)
-    if not by:
-        visits = visits.withColumn(_GROUP, F.lit(0))
-        by = [_GROUP]
-    n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = visits.select(*by, user_key().alias(UKEY), *ITEM)
-    # Two copies of the visits, placed once: by item (with hot items split
-    # into sub-keys by user hash) and by user (hot users split by item hash).
-    # Each iteration then moves only the small Q and Y tables, copied to the
-    # sub-keys of hot keys, and pre-aggregated sums.
-    item_salts = salt_counts(
-        v.groupBy(*by, *ITEM).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > hot_key_visits),
-        by + ITEM, F.col("d"), hot_key_visits)
-    user_salts = salt_counts(
-        v.groupBy(*by, UKEY).agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > hot_key_visits),
-        by + [UKEY], F.col("d"), hot_key_visits)
-    item_salts = item_salts.checkpoint(eager=True)
-    user_salts = user_salts.checkpoint(eager=True)
-    # Sub-keys only on a side that has hot keys; otherwise the plain key keeps
-    # the products co-partitioned with the visits.
-    item_key = by + ITEM + ([SALT] if item_salts.count() else [])
-    user_key_cols = by + [UKEY] + ([SALT] if user_salts.count() else [])
-    v_item = salted_sides(v, None, by + ITEM, item_salts, [UKEY])[0] if SALT in item_key else v
-    v_item = v_item.repartition(n_part, *item_key).checkpoint(eager=True)
-    v_user = salted_sides(v, None, by + [UKEY], user_salts, ITEM)[0] if SALT in user_key_cols else v
-    v_user = v_user.repartition(n_part, *user_key_cols).checkpoint(eager=True)
-
-    sizes = v_item.groupBy(*by).agg(
-        F.countDistinct(*ITEM).alias("n_items"), F.countDistinct(UKEY).alias("n_users")
-    ).collect()
-    plan = {}
-    for r in sizes:
-        g = _group_key(r, by)
-        n_items, n_users = int(r["n_items"]), int(r["n_users"])
-        full = n_items <= max(block, full_basis_items)
-        plan[g] = dict(b=n_items if full else block, k=min(rank, n_items, n_users), full=full)
-    if not plan:
-        empty = v.select(*by, *ITEM, F.array().cast("array<double>").alias("factors")).limit(0)
-        return SvdResult(_drop_group(empty, by, visits), {}, 0)
-
-    width = max(p["b"] for p in plan.values())
-    qs, ys, zs = ([f"{c}{j}" for j in range(width)] for c in "qyz")
-    b_of = F.lit(0)
-    for g, p in plan.items():
-        b_of = F.when(_match(by, g), F.lit(p["b"])).otherwise(b_of)
-    items = v_item.select(*by, *ITEM).distinct()
-    hashed = [F.xxhash64(*[F.col(c) for c in by], *[F.col(c) for c in ITEM], F.lit(j)) for j in range(width)]
-    q = items.select(
-        *by, *ITEM,
-        *[F.when(b_of > j, h.cast("double") / F.lit(float(2**63))).otherwise(F.lit(0.0)).alias(qs[j])
-          for j, h in enumerate(hashed)],
-    )
-
-    state = {g: {} for g in plan}
-    it = 0
-    while True:
-        it += 1
-        q_copies = copy_to_salts(q, by + ITEM, item_salts) if SALT in item_key else q
-        y = v_item.join(q_copies, item_key).groupBy(*by, UKEY).agg(
-            *[F.sum(qs[j]).alias(ys[j]) for j in range(width)])
-        y_copies = copy_to_salts(y, by + [UKEY], user_salts) if SALT in user_key_cols else y
-        z = v_user.join(y_copies, user_key_cols).groupBy(*by, *ITEM).agg(
-            *[F.sum(ys[j]).alias(zs[j]) for j in range(width)])
-        wide = q.join(z, by + ITEM).checkpoint(eager=True)
-        grams = _gram(wide, by, qs, zs)
-        done = True
-        for g, p in plan.items():
-            m, h, s_ = grams[g]
-            theta, w = _ritz(m, h)
-            st = state[g]
-            k = p["k"]
-            if "w" in st and not st.get("converged"):
-                if value_tol is not None:
-                    prev, cur = st["theta"][:k], theta[:k]
-                    change = float(np.max(np.abs(cur - prev) / np.maximum(np.abs(cur), 1e-300))) if k else 0.0
-                    st["converged"] = change < value_tol
-                else:
-                    # Q_t^T Q_{t+1} = (H - cM) T for the shifted basis (M = I after the first step).
-                    e = st["w"][:, k:].T @ (st["h"] - st["shift"] * st["m"]) @ st["t"] @ w[:, :k]
-                    change = float(np.linalg.norm(e, 2)) if e.size else 0.0
-                    st["converged"] = change < tol
-                st["change"] = change
-            if p["full"] or k == 0:
-                st["converged"] = True
-            # Next basis from the shifted operator (G - cI) Q: with c half the
-            # smallest Ritz value, the unwanted part of the spectrum shrinks
-            # faster relative to the top k. Its Gram follows from M, H and S.
-            shift = max(float(theta[-1]), 0.0) / 2.0 if shifted and not p["full"] else 0.0
-            s_shift = s_ - shift * (h + h.T) + shift * shift * m
-            st.update(theta=theta, w=w, h=h, m=m, shift=shift, t=_pad(_whiten(s_shift, 1e-20), width))
-            done = done and st.get("converged", False)
-        log.info("svd iteration %d: %s", it, {g: st.get("change") for g, st in state.items()})
-        if done:
-            break
-        if it >= max_iter:
-            raise RuntimeError(f"the item factors did not converge in {max_iter} iterations")
-        q = _apply(wide, by, {g: st["t"] for g, st in state.items()}, zs, qs,
-                   shifts={g: st["shift"] for g, st in state.items()})
-
-    sigma, rot = {}, {}
-    for g, p in plan.items():
-        st = state[g]
-        sv = np.zeros(p["k"])  # a matrix of lower rank has zero singular values
-        found = st["theta"][: p["k"]]
-        sv[: len(found)] = np.sqrt(np.clip(found, 0.0, None))
-        sigma[g] = [float(x) for x in sv]
-        keep = int(np.sum(sv > drop_below * sv[0])) if sv.size and sv[0] > 0 else 0
-        rot[g] = st["w"][:, :keep]
-    factors = _apply(wide, by, rot, qs, None)
-    return SvdResult(_drop_group(factors, by, visits), sigma, it)
-
-
-def _match(by: list[str], g: tuple):
-    cond = F.lit(True)
-    for c, val in zip(by, g):
-        cond = cond & (F.col(c) == F.lit(val))
-    return cond
-
-
-def _pad(t: np.ndarray, width: int) -> np.ndarray:
-    """A change of basis padded to `width` x `width` with zeros (unused rows and columns)."""
-    out = np.zeros((width, width))
-    out[: t.shape[0], : t.shape[1]] = t
-    return out
-
-
-def _schema_of(df: DataFrame, by: list[str]) -> str:
-    types = dict(df.dtypes)
-    return "".join(f"{c} {types[c]}, " for c in by)
-
-
-def _drop_group(df: DataFrame, by: list[str], visits: DataFrame) -> DataFrame:
-    return df.drop(_GROUP) if by == [_GROUP] else df
-
-
-def _gram(wide: DataFrame, by: list[str], qs: list[str], zs: list[str]) -> dict:
-    """Per group: Q^T Q, Q^T Z and Z^T Z, summed per partition in NumPy and across partitions by Spark."""
-    out_schema = _schema_of(wide, by) + "kind string, j int, l int, value double"
-
-    def partial(batches):
-        acc = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby(by, sort=False, dropna=False):
-                g = g if isinstance(g, tuple) else (g,)
-                q = sub[qs].to_numpy(dtype=float)
-                z = sub[zs].to_numpy(dtype=float)
-                parts = (q.T @ q, q.T @ z, z.T @ z)
-                acc[g] = tuple(a + b for a, b in zip(acc[g], parts)) if g in acc else parts
-        for g, mats in acc.items():
-            for kind, mat in zip(("M", "H", "S"), mats):
-                jj, ll = np.indices(mat.shape)
-                frame = pd.DataFrame({"kind": kind, "j": jj.ravel().astype("int32"),
-                                      "l": ll.ravel().astype("int32"), "value": mat.ravel()})
-                for c, val in zip(by, g):
-                    frame.insert(0, c, val)
-                yield frame[[*by, "kind", "j", "l", "value"]]
-
-    rows = (
-        wide.select(*by, *qs, *zs).mapInPandas(partial, out_schema)
-        .groupBy(*by, "kind", "j", "l")
-        .agg(F.sum("value").alias("value"))
-        .collect()
-    )
-    width = len(qs)
-    result = {}
-    for r in rows:
-        g = _group_key(r, by)
-        mats = result.setdefault(g, {k: np.zeros((width, width)) for k in ("M", "H", "S")})
-        mats[r["kind"]][r["j"], r["l"]] = r["value"]
-    return {g: (m["M"], m["H"], m["S"]) for g, m in result.items()}
-
-
-def _apply(wide: DataFrame, by: list[str], mats: dict, source: list[str], target: list[str] | None,
-           shifts: dict | None = None) -> DataFrame:
-    """Multiply each item's `source` columns by its group's small matrix, in NumPy per batch.
-
-    The result goes to the `target` columns, or to a `factors` array when no
-    target is given (then the matrix may have fewer columns). With `shifts`,
-    the group's shift times the matching q columns is first subtracted.
-    """
-    head = _schema_of(wide, by) + "city_id int, item_id int"
-    shifts = shifts or {}
-    base = [c.replace("z", "q", 1) for c in source]
-    cols = list(dict.fromkeys([*source, *base])) if shifts else source
-    schema = head + (", " + ", ".join(f"{c} double" for c in target) if target else ", factors array<double>")
-
-    def run(batches):
-        for pdf in batches:
-            for g, sub in pdf.groupby(by, sort=False, dropna=False):
-                g = g if isinstance(g, tuple) else (g,)
-                mat = mats[g]
-                x = sub[source].to_numpy(dtype=float)
-                if shifts.get(g):
-                    x = x - shifts[g] * sub[base].to_numpy(dtype=float)
-                x = x[:, : mat.shape[0]] @ mat
-                frame = pd.DataFrame({"city_id": sub["city_id"].to_numpy().astype("int32"),
-                                      "item_id": sub["item_id"].to_numpy().astype("int32")})
-                if target:
-                    for j, c in enumerate(target):
-                        frame[c] = x[:, j]
-                else:
-                    frame["factors"] = list(x)
-                for c, val in zip(by, g):
-                    frame.insert(0, c, val)
-                yield frame
-
-    return wide.select(*by, *ITEM, *cols).mapInPandas(run, schema)
-
-
-def spectrum(visits: DataFrame, k: int = 10, approx: bool = False) -> DataFrame:
-    """j, sigma: the k largest singular values of the 0/1 visit matrix (fewer if the matrix is smaller)."""
-    spark = visits.sparkSession
-    res = train_item_factors(
-        visits, rank=k, block=max(2 * k + 12, 32), value_tol=1e-4 if approx else None, drop_below=0.0
-    )
-    values = next(iter(res.sigma.values()), [])
-    schema = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("sigma", T.DoubleType())])
-    return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(values)], schema)
-
-
 # Expected-result SQL (DuckDB) for factor algebra on supplied factors.
 NORMALIZED_FACTORS_SQL = """SELECT city_id, item_id,
   CASE WHEN sqrt(list_sum(list_transform(factors, lambda x: x * x))) < 1e-9 THEN list_transform(factors, lambda x: 0.0::DOUBLE)

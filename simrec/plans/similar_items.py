@@ -37,9 +37,10 @@ from simrec.operators.covisit import (
     user_item_pairs,
     PAIR,
 )
-from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows, train_item_factors
+from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows
 from simrec.operators.products import largest_products
 from simrec.operators.ranking import top_n, with_factors
+from simrec.operators.svd import train_item_factors
 from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_outcome, log_row_outcomes
 from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days

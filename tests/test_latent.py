@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from simrec.operators import latent as lt
+from simrec.operators import svd
 
 
 def planted_blocks(visits_of):
@@ -17,7 +18,7 @@ def planted_blocks(visits_of):
 
 def test_planted_blocks_closed_form(spark, visits_of):
     visits = planted_blocks(visits_of)
-    res = lt.train_item_factors(visits, rank=9)
+    res = svd.train_item_factors(visits, rank=9)
     assert np.allclose(next(iter(res.sigma.values())), [13, 12, 11, 10, 9, 8, 7, 6, 5], atol=1e-9)
     f = {r["item_id"]: np.array(r["factors"]) for r in res.factors.collect()}
     assert len(f) == 90
@@ -37,7 +38,7 @@ def test_matches_numpy_on_a_random_matrix(spark, visits_of):
     a[:, a.sum(axis=0) == 0] = 0
     log = {f"u{u}": [(1 + int(j) % 3, int(j)) for j in np.flatnonzero(a[u])] for u in range(a.shape[0]) if a[u].any()}
     visits = visits_of(log)
-    res = lt.train_item_factors(visits, rank=9, block=72, tol=1e-9, full_basis_items=0)
+    res = svd.train_item_factors(visits, rank=9, block=72, tol=1e-9, full_basis_items=0)
     cols = sorted({j for items in log.values() for _, j in items})
     sub = a[:, cols]
     _, s, vt = np.linalg.svd(sub, full_matrices=False)
@@ -57,8 +58,8 @@ def test_independent_groups_iterate_together(spark, visits_of):
     two = one.withColumn("g", F.lit(1)).unionByName(
         visits_of({"x": [(1, 1), (1, 3)], "y": [(1, 3)]}).withColumn("g", F.lit(2))
     )
-    res = lt.train_item_factors(two, rank=2, by=("g",))
-    alone = lt.train_item_factors(one, rank=2)
+    res = svd.train_item_factors(two, rank=2, by=("g",))
+    alone = svd.train_item_factors(one, rank=2)
     assert np.allclose(res.sigma[(1,)], next(iter(alone.sigma.values())))
     assert len(res.sigma[(2,)]) == 2
 
@@ -76,8 +77,8 @@ def test_hot_key_salting_changes_nothing(spark, visits_of):
     log = {f"u{u}": [(1, (u * 7 + j) % 40) for j in range(1 + u % 6)] for u in range(80)}
     log[None] = [(1, j) for j in range(30)]
     visits = visits_of(log)
-    plain = lt.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10)
-    salted = lt.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10, hot_key_visits=3)
+    plain = svd.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10)
+    salted = svd.train_item_factors(visits, rank=5, block=12, full_basis_items=0, tol=1e-10, hot_key_visits=3)
     assert np.allclose(next(iter(plain.sigma.values())), next(iter(salted.sigma.values())), rtol=1e-9)
     fp = {r["item_id"]: np.array(r["factors"]) for r in plain.factors.collect()}
     fs = {r["item_id"]: np.array(r["factors"]) for r in salted.factors.collect()}
@@ -97,7 +98,7 @@ def test_factors_match_numpy_for_any_matrix_shape(spark, shape):
         groups = {0: rng.random((60, 100)) < 0.2, 1: rng.random((60, 200)) < 0.2}
     rows = [(g, str(u), 1, int(i)) for g, a in groups.items() for u, i in zip(*np.nonzero(a))]
     visits = spark.createDataFrame(rows, "run int, user_id string, city_id int, item_id int")
-    found = lt.train_item_factors(visits, by=("run",))
+    found = svd.train_item_factors(visits, by=("run",))
     for g, a in groups.items():
         a = a[:, a.any(axis=0)].astype(float)
         sigma = np.linalg.svd(a, compute_uv=False)[:9]
@@ -108,4 +109,4 @@ def test_factors_that_do_not_converge_are_an_error(spark):
     a = np.random.default_rng(4).random((300, 200)) < 0.1
     rows = [(str(u), 1, int(i)) for u, i in zip(*np.nonzero(a))]
     with pytest.raises(RuntimeError, match="converge"):
-        lt.train_item_factors(spark.createDataFrame(rows, "user_id string, city_id int, item_id int"), max_iter=1)
+        svd.train_item_factors(spark.createDataFrame(rows, "user_id string, city_id int, item_id int"), max_products=1)

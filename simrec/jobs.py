@@ -7,7 +7,9 @@ a side effect, such as publishing, perform it and return what they wrote).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +25,16 @@ from simrec.operators import text as tx
 from simrec.operators import visits as vs
 from simrec.plans import monitoring
 from simrec.plans import similar_items as si
-from simrec.session import work_dir
+from simrec.session import path_exists, work_dir
 from simrec.sources import json_lines as jl
 from simrec.sources import kv
 from simrec.sources import logs
 
 log = logging.getLogger(__name__)
 
-# Run date of the daily job when none is given, and the backfill range.
+# Run date of the daily job when none is given, the first run date of daily factors, and the backfill range.
 RUN_DATE = "2026-11-21"
+FACTORS_FIRST = "2026-11-20"
 BACKFILL_FIRST, BACKFILL_LAST = "2026-11-12", "2026-11-30"
 WINDOW_DAYS = 11
 TOP_N = 10
@@ -266,6 +269,27 @@ def svd_item_factors(spark, data_dir):
     return svd.train_item_factors(all_visits(spark, data_dir), rank=9).factors
 
 
+def daily_item_factors(spark, data_dir, first=FACTORS_FIRST, last=RUN_DATE, basis_root: str | None = None):
+    """as_of, city_id, item_id, factors: the factors of every run date, each started from the basis of the day before.
+
+    Each run stores its basis under `basis_root`, by date, where the next run
+    finds it, also one of a later call; a stored basis stays as it is. A run
+    without one starts cold. Windows
+    of neighbouring days share most visits, so a started run takes fewer products.
+    """
+    root = basis_root or work_dir(spark, "factor-basis")
+    runs, day = [], dt.date.fromisoformat(str(first))
+    while day <= dt.date.fromisoformat(str(last)):
+        before = f"{root}/{day - dt.timedelta(days=1)}"
+        start = spark.read.parquet(before) if path_exists(spark, f"{before}/_SUCCESS") else None
+        found = svd.train_item_factors(window_visits(spark, data_dir, day), rank=9, start=start)
+        found.basis.write.mode("ignore").parquet(f"{root}/{day}")
+        log.info("item factors of %s: %d products", day, found.products)
+        runs.append(found.factors.select(F.lit(day).alias("as_of"), "city_id", "item_id", "factors"))
+        day += dt.timedelta(days=1)
+    return reduce(DataFrame.unionByName, runs)
+
+
 def normalized_factors(spark, data_dir):
     return lt.normalize_rows(item_factors(spark, data_dir))
 

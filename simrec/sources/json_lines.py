@@ -19,16 +19,19 @@ _BLANK = r"^\s*\z"
 
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Nulls set behind a text that is parsed as an array's first element, to see that the parser got past it.
+_AFTER = 8
 
 
 def only_value(text, schema: str):
-    """The JSON value that makes up the whole text, null if there is none or another follows.
+    """The JSON value that makes up the whole text, null if there is none or anything follows it.
 
-    The text is parsed as the only element of an array, so anything after the
-    value breaks the array or adds an element.
+    The text is parsed as the first element of an array that ends in nulls. A
+    second value adds an element, and a bracket that closes the array early,
+    behind which the parser would read no further, cuts the nulls off.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _STRICT)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null" * _AFTER + "]")), f"array<{schema}>", _STRICT)
+    return F.when(F.size(wrapped) == 1 + _AFTER, F.get(wrapped, 0))
 
 
 def line_objects(line):

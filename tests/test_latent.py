@@ -110,3 +110,18 @@ def test_factors_that_do_not_converge_are_an_error(spark):
     rows = [(str(u), 1, int(i)) for u, i in zip(*np.nonzero(a))]
     with pytest.raises(RuntimeError, match="converge"):
         svd.train_item_factors(spark.createDataFrame(rows, "user_id string, city_id int, item_id int"), max_products=1)
+
+
+def test_a_run_started_from_an_earlier_basis_gives_the_same_factors(spark):
+    rng = np.random.default_rng(8)
+    a = rng.random((150, 260)) < 0.04 * np.linspace(0.2, 3, 260)
+    today = a.copy()
+    today[:2] = rng.random((2, 260)) < 0.1
+    rows = lambda m: spark.createDataFrame([(str(u), 1, int(i)) for u, i in zip(*np.nonzero(m))], "user_id string, city_id int, item_id int")
+    # Some listings are new today and have no row in the earlier basis.
+    before = svd.train_item_factors(rows(a).where("item_id < 250"))
+    assert svd.train_item_factors(rows(a).where("item_id < 250"), start=before.basis).products < before.products
+    started = svd.train_item_factors(rows(today), start=before.basis)
+    y = np.array([r.factors for r in started.factors.orderBy("item_id").collect()])
+    _, _, v = np.linalg.svd(today[:, today.any(axis=0)].astype(float), full_matrices=False)
+    np.testing.assert_allclose(y @ y.T, v[:9].T @ v[:9], atol=1e-6)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simrec import jobs
+from simrec.functions.codes import SERVING_PREFIX
 from simrec.plans import similar_items as si
 from simrec.sources import json_lines as jl
 from simrec.sources import kv
@@ -245,3 +246,17 @@ def test_rows_of_the_log_are_counted_by_outcome(spark):
     assert si.rank_log(flagged).outcomes == {"kept": 2, "filtered": 1, "bad_item": 1, "bad_city": 1, "malformed": 1}
     rejected = si.rank_log(rows.where("cityId = 'x'"))
     assert rejected.ranked.count() == 0 and rejected.outcomes == {"kept": 0, "filtered": 0, "bad_item": 0, "bad_city": 1}
+
+
+def test_nothing_may_follow_a_json_value(spark):
+    # Made-up broken lines: a stray bracket must not hide what stands behind it.
+    lines = ['{"userId":"a"}] junk', '{"userId":"a"}]{"userId":"b"}', '{"userId":"a"}]', '{"userId":"a"},"x":1', '[{"userId":"a"}]]']
+    assert [(r.userId, r.malformed) for r in jl.parse_log_lines(lines_df(spark, lines)).collect()] == [(None, True)] * len(lines)
+
+
+def test_a_sweep_leaves_malformed_lists_as_they_are(spark):
+    good = kv.payload_json([(3, "7", 0.5), (3, "8", 0.25)])
+    store = spark.createDataFrame([(f"{SERVING_PREFIX}^3^1", good), (f"{SERVING_PREFIX}^3^2", good + "] junk")], "key string, value string")
+    left = spark.createDataFrame([(3, 7, "2026-11-01")], "city_id long, item_id long, left_on string").withColumn("left_on", F.col("left_on").cast("date"))
+    found = {r.key[-1]: (r.value, r.n_removed) for r in kv.sweep_lists(store, left, "2026-11-21").collect()}
+    assert found["2"] == (good + "] junk", 0) and found["1"][1] == 1

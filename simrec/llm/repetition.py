@@ -27,7 +27,7 @@ MAX_REPEAT_WORD_PERCENT = 20
 #: Most of a text's word characters that may lie in repeats, in percent.
 MAX_COVERED_PERCENT = 25
 #: Longest passage, in words, that may occur twice.
-MAX_LONGEST_REPEAT = 200
+MAX_LONGEST_REPEAT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 #: Words whose suffixes are sorted together; a longer text is sorted alone, whole.

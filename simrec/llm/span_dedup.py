@@ -39,7 +39,7 @@ MAX_BLOCKS = 1000
 #: Bytes whose suffixes are sorted together.
 SORTED_BYTES = 1 << 21
 
-_BLOCK = "row_key struct<a: long, b: int>, first long, n int, lead int, gram long, block long"
+_BLOCK = "row_key struct<a: long, b: int>, first long, n int, lead int, gram long, block long, check long"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -75,15 +75,15 @@ class PrefixHashes:
 
 
 def find_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """first, n, lead, gram and block of the blocks of texts laid end to end; `ends` holds each text's end.
+    """first, n, lead, gram, block and check of the blocks of texts laid end to end; `ends` holds each text's end.
 
     A block is `n` neighbouring starts of strings whose anchor is the same; it
-    lies `lead` bytes behind the first start. `gram` and `block` are the hashes
-    of the anchor and of all bytes of the block.
+    lies `lead` bytes behind the first start. `gram` is the hash of the anchor;
+    `block` and `check` are two independent hashes of all bytes of the block.
     """
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hashes = PrefixHashes(data)
     starts = np.arange(len(data) - GRAM + 1)
     gram = _mix(hashes.of(starts, starts + GRAM))
@@ -103,8 +103,9 @@ def find_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     real = anchor[first] >= 0
     first, count = first[real], count[real]
     at = anchor[first]
-    block = _mix(hashes.of(first, first + count + LENGTH - 1) + _mix(((at - first) << 32 | count).astype(np.uint64)))
-    return first, count, at - first, gram[at].view(np.int64), block.view(np.int64)
+    shape = _mix(((at - first) << 32 | count).astype(np.uint64))
+    block, check = (_mix(h.of(first, first + count + LENGTH - 1) + shape) for h in (hashes, PrefixHashes(data, 2)))
+    return first, count, at - first, gram[at].view(np.int64), block.view(np.int64), check.view(np.int64)
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks(keys: pa.Array, rows: np.ndarray, parts: list[bytes], offsets: list[int]) -> pa.RecordBatch:
             sizes = np.cumsum([len(p) for p in parts])
-            first, n, lead, gram, block = find_blocks(np.frombuffer(b"".join(parts), np.uint8), sizes)
+            first, n, lead, gram, block, check = find_blocks(np.frombuffer(b"".join(parts), np.uint8), sizes)
             own = np.searchsorted(sizes, first, "right")
             begin = np.r_[0, sizes][own] - np.array(offsets, np.int64)[own]
             return pa.RecordBatch.from_arrays(
-                [keys.take(pa.array(np.asarray(rows)[own], pa.int64())), pa.array(first - begin), pa.array(n, pa.int32()), pa.array(lead, pa.int32()), pa.array(gram), pa.array(block)],
-                ["row_key", "first", "n", "lead", "gram", "block"],
+                [keys.take(pa.array(np.asarray(rows)[own], pa.int64())), pa.array(first - begin), pa.array(n, pa.int32()), pa.array(lead, pa.int32()), pa.array(gram), pa.array(block), pa.array(check)],
+                ["row_key", "first", "n", "lead", "gram", "block", "check"],
             )
 
         for batch in batches:
@@ -293,10 +294,10 @@ def repeated_spans(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     folder = work_dir(spark, "repeated-spans")
     text_blocks(docs).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    different = blocks.groupBy("gram", "block").agg(
+    different = blocks.groupBy("gram", "block", "check").agg(
         F.count("*").alias("times"), F.min(F.struct("row_key", "first", "n", "lead")).alias("one")
     )
-    whole = blocks.join(different.where("times > 1").select("block"), "block", "left_semi").select("row_key", "first", "n")
+    whole = blocks.join(different.where("times > 1").select("gram", "block", "check"), ["gram", "block", "check"], "left_semi").select("row_key", "first", "n")
     shared = different.groupBy("gram").agg(F.count("*").alias("others")).where("others > 1")
     wanted = different.join(shared, "gram").select(
         "one.*", "gram", (F.col("times") > 1).alias("settled"), (F.col("others") > max_blocks).alias("many")
@@ -357,5 +358,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, what is left without long passages that occur elsewhere."""
-    return remove_repeats(read_documents(spark, data_dir)).drop("kept")
+    """For every document, what is left without long passages that occur elsewhere.
+
+    `text_left` is the rest as text; a character that a cut went through becomes a replacement character.
+    """
+    return remove_repeats(read_documents(spark, data_dir)).withColumn("text_left", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -7,7 +7,8 @@ number of pieces on that path, so nothing has to be traced back.
 Rules of the tokenizer that are kept exactly: a word starts with all spaces
 before it, so pieces of several spaces match; of equally good paths the one whose
 last piece starts first wins; a character that is no piece costs the lowest score
-minus 10 and counts as its UTF-8 bytes.
+minus 10. It counts as its UTF-8 bytes if the model has byte pieces, else a run
+of such characters counts as one piece. Texts are first normalised by the model.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ from simrec.llm.rows import read_documents
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+")
 
 
 def unigram_vocabulary(model: bytes) -> dict[str, float]:
@@ -50,17 +51,18 @@ def unigram_vocabulary(model: bytes) -> dict[str, float]:
 class TokenCounter:
     """Counts pieces word by word; each different word is worked out once while the cache lasts."""
 
-    def __init__(self, vocabulary: dict[str, float], most: int = 600_000):
+    def __init__(self, vocabulary: dict[str, float], normalize: Callable[[str], str] | None = None, byte_pieces: bool = True, most: int = 600_000):
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.items():
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(vocabulary.values()) - UNKNOWN_PENALTY
-        self.most, self.known = most, {}
+        self.normalize = normalize or (lambda text: SPACE + text.replace(" ", SPACE))
+        self.byte_pieces, self.most, self.known = byte_pieces, most, {}
 
     def best_path(self, word: str) -> tuple[int, float]:
         """Number of pieces and score of the best path over `word`."""
-        score, count = [0.0], [0]
+        score, count, strange = [0.0], [0], False
         ends: list[list] = [[] for _ in word]
         for end, match in self.automaton.iter(word):
             ends[end].append(match)
@@ -71,7 +73,10 @@ class TokenCounter:
                 if (total := s + score[i + 1 - length]) > best:
                     best, pieces = total, count[i + 1 - length] + 1
             if not single and (total := self.unknown + score[i]) > best:
-                best, pieces = total, count[i] + len(word[i].encode())
+                size = len(word[i].encode()) if self.byte_pieces else int(not strange)
+                best, pieces, strange = total, count[i] + size, True
+            else:
+                strange = False
             score.append(best)
             count.append(pieces)
         return count[-1], score[-1]
@@ -81,7 +86,9 @@ class TokenCounter:
             return 0, 0.0
         if len(self.known) > self.most:
             self.known = {}
-        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        words = _WORDS.findall(self.normalize(text))
+        if not words:
+            return 0, 0.0
         for w in words:
             if w not in self.known:
                 self.known[w] = self.best_path(w)
@@ -91,11 +98,12 @@ class TokenCounter:
 
 @lru_cache(1)
 def counter(model: bytes) -> TokenCounter:
-    return TokenCounter(unigram_vocabulary(model))
+    sp = SentencePieceProcessor(model_proto=model)
+    return TokenCounter(unigram_vocabulary(model), sp.normalize, any(map(sp.is_byte, range(sp.vocab_size()))))
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, n_tokens and score for every row; null and empty texts have no tokens and score 0."""
+    """doc_id, n_tokens and score for every row; null and empty texts have no tokens and score 0. Repeated rows count alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(model).count

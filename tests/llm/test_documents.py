@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from simrec.llm import exact_dedup, html_text, merge_dropout, mixing, repetition, simhash, span_dedup, token_counts, token_files, toxicity
@@ -195,6 +195,35 @@ def test_token_counts_know_pieces_of_several_spaces():
     assert indented.count(" " * 7 + "a")[0] < 4
 
 
+@pytest.mark.parametrize("one_space,byte_pieces", [(True, False), (False, False), (False, True)])
+def test_token_counts_equal_those_of_a_unigram_model(one_space, byte_pieces):
+    # A small model written by hand, with the normalisation flags of common models.
+    model = sentencepiece_model_pb2.ModelProto()
+    rng = random.Random(7)
+    kinds = model.SentencePiece
+    pieces = [("<unk>", 0.0, kinds.UNKNOWN), ("<s>", 0.0, kinds.CONTROL), ("</s>", 0.0, kinds.CONTROL)]
+    pieces += [(f"<0x{i:02X}>", 0.0, kinds.BYTE) for i in range(256)] if byte_pieces else []
+    plain = {"▁", "a", "b", "c"} | {"".join(rng.choices("▁abcé", k=rng.randint(2, 4))) for _ in range(60)}
+    pieces += [(p, -rng.uniform(2, 12), kinds.NORMAL) for p in sorted(plain) if "▁" not in p[1:]]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, byte_pieces
+    model.normalizer_spec.remove_extra_whitespaces = one_space
+    data = model.SerializeToString()
+    sp, counter = SentencePieceProcessor(model_proto=data), token_counts.counter(data)
+    for _ in range(500):
+        text = "".join(rng.choices("aabbccéx日  ", k=rng.randrange(30)))
+        assert counter.count(text)[0] == len(sp.encode(text)), text
+
+
+def test_the_suffix_array_decides_where_the_base_rule_does_not():
+    rare = [f"word{i}" for i in range(1000)]
+    passage = " ".join(rare[:60])
+    long_words = " ".join(f"{'x' * 40}{i}" for i in range(9))
+    found = repetition.text_statistics([" ".join([*rare, passage]), " ".join([long_words, *rare[:90], long_words]), " ".join([*rare, *rare[:40]])])
+    assert not found.base_failed.any() and found.kept.tolist() == [False, False, True]
+
+
 def test_mixture_meets_its_weights(documents, odd):
     docs = documents([words(i, 40) for i in range(600)], sources=["a"] * 500 + ["b"] * 80 + [None] * 20)
     plan = mixing.plan_mixture(docs, target_entropy=0.9, max_repeats=4.0).toPandas()

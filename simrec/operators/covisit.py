@@ -72,7 +72,8 @@ def user_item_pairs(
     return joined.select(*by, "user_id", "a_city_id", "a_item_id", "b_city_id", "b_item_id", *carried)
 
 
-def _attach_counts(pairs: DataFrame, counts: DataFrame, by: list[str]) -> DataFrame:
+def attach_counts(pairs: DataFrame, counts: DataFrame, by: list[str]) -> DataFrame:
+    """The pairs with both items' visitor counts as n_a and n_b."""
     ca = counts.select(*by, F.col("city_id").alias("a_city_id"), F.col("item_id").alias("a_item_id"),
                        F.col("n_visitors").alias("n_a"))
     cb = counts.select(*by, F.col("city_id").alias("b_city_id"), F.col("item_id").alias("b_item_id"),
@@ -94,7 +95,7 @@ def covisit_counts(visits: DataFrame, by: tuple[str, ...] = (), same_city: bool
     by = list(by)
     pairs = user_item_pairs(visits, tuple(by), same_city=same_city)
     common = pairs.groupBy(*by, *PAIR).agg(F.count(F.lit(1)).alias("n_common"))
-    out = _attach_counts(common, item_visitor_counts(visits, tuple(by)), by)
+    out = attach_counts(common, item_visitor_counts(visits, tuple(by)), by)
     return out.select(*by, *PAIR, "n_a", "n_b", "n_common")
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from simrec.operators.covisit import UKEY, user_key
 from simrec.operators.skew import SALT, copy_to_salts, salt_counts, salted_sides
+from simrec.operators.spans import RUN, SPAN, each_run, held_by_run
 from simrec.operators.visits import ITEM
 from simrec.session import checkpoint_dir
 
@@ -41,6 +42,8 @@ log = logging.getLogger(__name__)
 RANK = 9
 #: Number of the problem that a row belongs to.
 GROUP = "_grp"
+#: First and last problem that a row belongs to, where rows belong to several in a row.
+FIRST, LAST = "_first", "_last"
 #: Eigenvalues below this part of the largest count as zero when judging convergence.
 ZERO = 1e-12
 
@@ -100,34 +103,40 @@ class _Visits:
     """The visits placed once by listing and once by user, with hot keys split into sub-keys.
 
     Each product then moves only the basis, copied to the sub-keys of hot keys,
-    and sums that are combined before the shuffle.
+    and sums that are combined before the shuffle. Visits of several run dates
+    are placed once for all of them, and meet the rows of the dates they span.
     """
 
     by_item: DataFrame
     by_user: DataFrame
     item_salts: DataFrame | None
     user_salts: DataFrame | None
+    spans: bool
 
     @classmethod
     def place(cls, visits: DataFrame, hot_key_visits: int) -> _Visits:
         n_part = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed, salts = [], []
-        for keys, spread in (([GROUP, *ITEM], [UKEY]), ([GROUP, UKEY], ITEM)):
+        placed, salts, spans = [], [], FIRST in visits.columns
+        group = [] if spans else [GROUP]
+        for keys, spread in (([*group, *ITEM], [UKEY]), ([*group, UKEY], ITEM)):
             hot = visits.groupBy(*keys).agg(F.count("*").alias("d")).where(F.col("d") > hot_key_visits)
             hot = salt_counts(hot, keys, F.col("d"), hot_key_visits).checkpoint()
             split = not hot.isEmpty()
             rows = salted_sides(visits, None, keys, hot, spread)[0] if split else visits
             placed.append(rows.repartition(n_part, *keys, *([SALT] if split else [])).checkpoint())
             salts.append(hot if split else None)
-        return cls(*placed, *salts)
+        return cls(*placed, *salts, spans)
 
     def times(self, basis: DataFrame, source: list[str], target: list[str]) -> DataFrame:
         """G times the `source` columns of `basis`, as `target` columns of each listing."""
         out = basis.select(GROUP, *ITEM, *source)
-        for rows, salts, keys, sums in ((self.by_item, self.item_salts, [GROUP, *ITEM], [GROUP, UKEY]), (self.by_user, self.user_salts, [GROUP, UKEY], [GROUP, *ITEM])):
+        group = [] if self.spans else [GROUP]
+        for rows, salts, keys, sums in ((self.by_item, self.item_salts, [*group, *ITEM], [GROUP, UKEY]), (self.by_user, self.user_salts, [*group, UKEY], [GROUP, *ITEM])):
             if salts:
                 out = copy_to_salts(out, keys, salts)
             joined = rows.join(out, [*keys, SALT] if salts else keys)
+            if self.spans:
+                joined = joined.where(F.col(GROUP).between(F.col(FIRST), F.col(LAST)))
             # Given as text, since building hundreds of column objects for every product takes longer than small products do.
             out = joined.groupBy(*sums).agg(dict.fromkeys(source, "sum")).selectExpr(*sums, *[f"`sum({c})` as {c}" for c in source])
         return out.selectExpr(GROUP, *ITEM, *[f"{c} as {t}" for c, t in zip(source, target)])
@@ -209,14 +218,24 @@ def train_item_factors(
     (by, city_id, item_id, basis); listings it lacks start from noise, and so
     do a quarter of the vectors, so that nothing new can be missed. The result
     is as exact as from a cold start, only reached with fewer products.
+
+    Visits with the columns first_run and last_run (see `spans`) belong to a
+    matrix for each run date from the first to the last; `by` is then as_of.
     """
     spark = visits.sparkSession
     checkpoint_dir(spark)
-    by = list(by)
-    v = visits.select(*by, user_key().alias(UKEY), *ITEM)
-    sizes = v.groupBy(*by).agg(F.count_distinct(*ITEM).alias("items"), F.count_distinct(UKEY).alias("users")).where("items > 0").collect()
+    spans = set(SPAN) <= set(visits.columns)
+    by = [RUN] if spans else list(by)
+    v = visits.select(*(SPAN if spans else by), user_key().alias(UKEY), *ITEM)
+    if spans:
+        listed = each_run(held_by_run(v, ITEM, "n")).select(RUN, *ITEM)
+        users = each_run(held_by_run(v, [UKEY], "n")).groupBy(RUN).agg(F.count("*").alias("users"))
+        sizes = listed.groupBy(RUN).agg(F.count("*").alias("items")).join(users, RUN).orderBy(RUN).collect()
+    else:
+        listed = v.select(*by, *ITEM).distinct()
+        sizes = v.groupBy(*by).agg(F.count_distinct(*ITEM).alias("items"), F.count_distinct(UKEY).alias("users")).where("items > 0").collect()
     if not sizes:
-        return SvdResult(v.select(*by, *ITEM, F.array().cast("array<double>").alias("factors")).limit(0))
+        return SvdResult(listed.select(*by, *ITEM, F.array().cast("array<double>").alias("factors")).limit(0))
     groups = [tuple(r[c] for c in by) for r in sizes]
     k_of = [min(rank, r["items"], r["users"]) for r in sizes]
     small = [r["items"] <= max(block, full_basis_items) for r in sizes]
@@ -224,14 +243,20 @@ def train_item_factors(
     width = max(b_of)
     # One row for each problem.
     numbers = spark.createDataFrame([(*g, i, b) for i, (g, b) in enumerate(zip(groups, b_of))], T.StructType(
-        [visits.schema[c] for c in by] + [T.StructField(GROUP, T.IntegerType()), T.StructField("_b", T.IntegerType())]))
+        [listed.schema[c] for c in by] + [T.StructField(GROUP, T.IntegerType()), T.StructField("_b", T.IntegerType())]))
 
     def numbered(df: DataFrame) -> DataFrame:
         return df.join(F.broadcast(numbers), by) if by else df.select("*", F.lit(0).alias(GROUP), F.lit(width).alias("_b"))
 
-    placed = _Visits.place(numbered(v).select(GROUP, UKEY, *ITEM), hot_key_visits)
+    if spans:  # Every run date of a span has visits, so their problems have numbers in a row.
+        length = F.datediff("last_run", "first_run")
+        first = numbered(v.withColumn(RUN, F.col("first_run")))
+        numbered_visits = first.select(F.col(GROUP).alias(FIRST), (F.col(GROUP) + length).alias(LAST), UKEY, *ITEM)
+    else:
+        numbered_visits = numbered(v).select(GROUP, UKEY, *ITEM)
+    placed = _Visits.place(numbered_visits, hot_key_visits)
     ps, qs, zs = ([f"{c}{j}" for j in range(width)] for c in "pqz")
-    items = numbered(v.select(*by, *ITEM).distinct())
+    items = numbered(listed)
     noise = [F.xxhash64(GROUP, *ITEM, F.lit(j)).cast("double") / 2.0**63 for j in range(width)]
     if start is not None:
         items = items.join(start.select(*by, *ITEM, "basis"), [*by, *ITEM], "left")

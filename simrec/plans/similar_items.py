@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -40,8 +41,17 @@ from simrec.operators.covisit import (
 from simrec.operators.latent import DIM, factor_dot, factor_length, normalize_rows
 from simrec.operators.products import largest_products
 from simrec.operators.ranking import top_n, with_factors
+from simrec.operators.spans import (
+    RUN,
+    SPAN,
+    covisit_counts_by_run,
+    covisit_domain_by_run,
+    each_run,
+    visit_spans,
+    visitor_counts_by_run,
+)
 from simrec.operators.svd import train_item_factors
-from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_outcome, log_row_outcomes
+from simrec.operators.visits import ITEM, OUTCOMES, distinct_visits, log_outcome, log_row_outcomes, project_visits
 from simrec.session import checkpoint_dir
 from simrec.sources.logs import MissingLogDaysError, trailing_window, window_days
 
@@ -83,14 +93,18 @@ def rank_similar_items(
     factors are matched on (city_id, item_id) and items without a row have
     latent 0 with every item. `normalize` scales factor rows to unit length.
     `include_cold` makes every item an anchor.
+
+    Visits with the columns first_run and last_run (see `spans`) are ranked for
+    each run date from the first to the last, tagged with as_of.
     """
-    by = list(by)
+    spans = set(SPAN) <= set(visits.columns)
+    by = [RUN] if spans else list(by)
     sigma: dict = {}
     checkpoint_dir(visits.sparkSession)
     # The visits feed the pair counts, the anchors, the item list and the SVD:
     # materialise them once (reliable checkpoint, so lost executors do not
     # send the plan back to the raw log).
-    visits = visits.select(*by, "user_id", *ITEM).checkpoint(eager=True)
+    visits = visits.select(*(SPAN if spans else by), "user_id", *ITEM).checkpoint(eager=True)
     if factors is None:
         res = train_item_factors(visits, rank=rank, by=tuple(by), **(svd_options or {}))
         factors, sigma = res.factors, res.sigma
@@ -101,10 +115,16 @@ def rank_similar_items(
     if normalize:
         factors = normalize_rows(factors)
 
-    items = item_visitor_counts(visits, tuple(by)).select(*by, *ITEM)
-    anchors = items if include_cold else covisit_domain(visits, tuple(by))
+    if spans:
+        visitors = visitor_counts_by_run(visits).checkpoint()
+        counts, domain = covisit_counts_by_run(visits, visitors, same_city=True), covisit_domain_by_run(visits)
+    else:
+        visitors = item_visitor_counts(visits, tuple(by))
+        counts, domain = covisit_counts(visits, tuple(by), same_city=True), covisit_domain(visits, tuple(by))
+    items = visitors.select(*by, *ITEM)
+    anchors = items if include_cold else domain
 
-    same_city = jaccard(covisit_counts(visits, tuple(by), same_city=True), tuple(by))
+    same_city = jaccard(counts, tuple(by))
     partners = symmetric(same_city, "jaccard", tuple(by)).select(
         *by, F.col("i_city_id").alias("city_id"), F.col("i_item_id").alias("item_id"),
         F.col("j_item_id").alias("rec_item_id"), "jaccard",
@@ -194,12 +214,11 @@ def similar_items(log_df: DataFrame, as_of, days: int = 11, drop_null_users: boo
     return rank_log(trailing_window(log_df, as_of, days), drop_null_users, **options)
 
 
-def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11) -> DataFrame:
-    """Distinct visits of every run date's own window, tagged with `as_of`.
+def backfill_spans(log_df: DataFrame, first_as_of, last_as_of, days: int = 11) -> DataFrame:
+    """Distinct visits with the run dates whose windows hold them, as spans from first_run to last_run.
 
-    A row delivered on day d belongs to the runs d+1 .. d+days. Each run date
-    must find rows on all its window days (checked on the distinct delivery
-    days, a bounded set).
+    Each run date must find rows on all its window days (checked on the
+    distinct delivery days, a bounded set).
     """
     first, last = dt.date.fromisoformat(str(first_as_of)), dt.date.fromisoformat(str(last_as_of))
     lo, hi = window_days(first, days)[0], window_days(last, days)[-1]
@@ -209,27 +228,30 @@ def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11)
     bad = [d for d in runs if any(day not in present for day in window_days(d, days))]
     if bad:
         raise MissingLogDaysError(f"run dates with an incomplete window: {', '.join(map(str, bad))}")
-    as_of = F.explode(
-        F.filter(
-            F.sequence(F.date_add("log_date", 1), F.date_add("log_date", days)),
-            lambda d: (d >= F.lit(first)) & (d <= F.lit(last)),
-        )
-    )
-    # Deduplicate within each delivery day first, so only distinct daily
-    # visits are copied to the run dates whose windows contain that day.
-    daily = distinct_visits(scoped, by=("log_date",))
-    return daily.select(as_of.alias("as_of"), "user_id", *ITEM).dropDuplicates()
+    return visit_spans(project_visits(scoped), first, last, days)
+
 
+def backfill_visits(log_df: DataFrame, first_as_of, last_as_of, days: int = 11) -> DataFrame:
+    """Distinct visits of every run date's own window, one row for each run date, tagged with `as_of`."""
+    return each_run(backfill_spans(log_df, first_as_of, last_as_of, days))
 
-def backfill(log_df: DataFrame, first_as_of, last_as_of, days: int = 11, **options) -> DataFrame:
+
+def backfill(log_df: DataFrame, first_as_of, last_as_of, days: int = 11, runs_at_once: int = 31, **options) -> DataFrame:
     """The daily ranking for every run date in a range, each on its own window, tagged with as_of.
 
-    All runs are computed in one set of Spark jobs keyed by as_of; no state is
-    shared between dates.
+    Up to `runs_at_once` run dates are computed in one set of Spark jobs, which
+    hold each visit once, with the run dates that it counts for. Longer ranges
+    are computed in turns, so that visits far apart in time never meet. No
+    result depends on the other run dates.
     """
-    visits = backfill_visits(log_df, first_as_of, last_as_of, days)
-    r = rank_similar_items(visits, by=("as_of",), **options)
-    return r.ranked.select("as_of", *RANKED)
+    first, last = dt.date.fromisoformat(str(first_as_of)), dt.date.fromisoformat(str(last_as_of))
+    ranked = []
+    while first <= last:
+        until = min(last, first + dt.timedelta(days=runs_at_once - 1))
+        spans = backfill_spans(log_df, first, until, days)
+        ranked.append(rank_similar_items(spans, **options).ranked.select(RUN, *RANKED))
+        first = until + dt.timedelta(days=1)
+    return reduce(DataFrame.unionByName, ranked)
 
 
 def list_churn(ranked: DataFrame) -> DataFrame:
@@ -285,5 +307,5 @@ def log_stage_counts(counts: DataFrame, published: int | None = None) -> dict:
 
 __all__ = [
     "Ranking", "rank_similar_items", "recommendation_lists", "json_records", "window_visits",
-    "rank_log", "similar_items", "backfill", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts",
+    "rank_log", "similar_items", "backfill", "backfill_spans", "backfill_visits", "list_churn", "stage_counts", "log_stage_counts",
 ]

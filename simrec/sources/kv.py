@@ -9,16 +9,17 @@ keeps its value and nothing is deleted. Two sinks are provided:
   stopped run leaves the previous version current and re-running it gives the
   same content. No version is ever overwritten. One run at a time may publish
   to a store.
-* `upsert_with_client` writes records from each partition through a client
-  (for example a Redis connection) in bounded batches. Writes are idempotent
-  SETs, so retried tasks are harmless, and a failing write fails the task so
-  that Spark retries it.
+* `upsert_with_client` writes records through a client (for example a Redis
+  connection) with the data source of `kv_writer`. Writes are idempotent SETs,
+  so retried tasks are harmless, and a failing write fails the task so that
+  Spark retries it.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from simrec.functions.codes import INT_TEXT, SERVING_PREFIX
 from simrec.session import list_dir
 from simrec.sources.json_lines import only_value
+from simrec.sources.kv_writer import BATCH_SIZE, client_source
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -66,27 +68,17 @@ def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def upsert_with_client(records: DataFrame, client_factory: Callable[[], object], batch_size: int = 500) -> None:
-    """SET every record through a client made once per partition, in batches of `batch_size`.
+def upsert_with_client(records: DataFrame, client_factory: Callable[[], object], batch_size: int = BATCH_SIZE, report: str | None = None) -> None:
+    """SET every record through a client made once per task, in batches of `batch_size`.
 
     The client needs `set_many(dict)`; see `RedisClient` for a Redis adapter.
+    `report` names a file for how many records a finished or failed run wrote.
     """
-
-    def write_partition(rows):
-        client = client_factory()
-        batch = {}
-        for row in rows:
-            batch[row["key"]] = row["value"]
-            if len(batch) >= batch_size:
-                client.set_many(batch)
-                batch = {}
-        if batch:
-            client.set_many(batch)
-        close = getattr(client, "close", None)
-        if close:
-            close()
-
-    records.select("key", "value").foreachPartition(write_partition)
+    # A name of its own, so that jobs of one session cannot take each other's client.
+    name = f"key_values_{uuid.uuid4().hex}"
+    records.sparkSession.dataSource.register(client_source(client_factory, name))
+    write = records.select("key", "value").write.format(name).mode("append").option("batch_size", batch_size)
+    (write.option("report", report) if report else write).save()
 
 
 class RedisClient:

@@ -1,36 +1,45 @@
 """The visible text of web pages, laid out as a browser would show it.
 
 A tree is built from the tags, with the ends that HTML lets authors leave out.
-Elements that a browser does not show are skipped. The rest is rendered with
-blank lines between paragraphs, marks and indents for lists, and table cells
-padded to columns.
+Elements that a browser does not show are skipped; a visible element inside an
+invisible one is shown. The rest is rendered with blank lines between
+paragraphs, marks and indents for lists, and table cells padded to columns.
+
+Null and empty pages have an empty text. Repeated rows stay repeated, and
+other columns of the table play no part.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
-_NOT_SHOWN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+_NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none(?![\w-])", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|initial|hidden|collapse)(?![\w-])", re.I)
 _NUMBER = re.compile(r"\s*(\d+)")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Their content is text up to the end tag.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas", "svg"}
+UNSEEN = {"head", "script", "style", "title", "template", "noscript", "iframe", "noembed", "noframes", "datalist", "object", "audio", "video", "canvas", "desc", "metadata", "defs", "symbol"}
 #: Set apart by a blank line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "fieldset"}
 BLOCK = SPACED | {
     "address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "figcaption", "footer", "form",
     "header", "hr", "html", "legend", "li", "main", "menu", "nav", "option", "search", "section", "summary", "tbody", "td", "tfoot", "th", "thead", "tr",
 }
+#: Begin a line of their own; `text` is a label in a drawing and, unlike the others, does not end a paragraph.
+OWN_LINE = BLOCK | {"text"}
 #: A start tag ends these open elements, if they lie inside the nearest of the elements after them.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -50,9 +59,10 @@ IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "temp
 #: An end tag does not reach beyond these.
 WALLS = {"table", "td", "th", "caption", "html"}
 TABLE_PARTS = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
-#: Columns are padded to at most this width; a longer cell stands as it is.
-MAX_COLUMN = 60
-MAX_SPAN = 100
+#: A longer cell does not widen its column; what follows it in its row begins on the next line.
+WIDE_CELL = 60
+#: HTML's own limits for the columns and rows of a cell.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 class Node:
@@ -145,23 +155,52 @@ class Flow:
         self.gap |= spaced
 
 
-def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of cells (lines, columns spanned) as text lines with aligned columns."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths.get(column, 0), min(MAX_COLUMN, max(map(len, lines), default=0)))
-            column += span
+class Cell(NamedTuple):
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def placed_cells(section: list[list[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
+    """The cells of each row with their first columns, which cells that reach down from rows above push to the right."""
+    held: list[tuple[int, int, int]] = []
+    for number, row in enumerate(section):
+        held = sorted(h for h in held if h[2] > number)
+        column, above, placed = 0, 0, []
+        for cell in row:
+            while above < len(held) and held[above][0] <= column:
+                column = max(column, held[above][1])
+                above += 1
+            placed.append((column, cell))
+            column += cell.columns
+        held += [(c, c + cell.columns, number + cell.rows) for c, cell in placed if cell.rows > 1]
+        yield placed
+
+
+def table_lines(sections: list[list[list[Cell]]]) -> list[str]:
+    """Text lines in which every cell begins where its column does."""
+    rows = [row for section in sections for row in placed_cells(section)]
+    columns = sorted({column for row in rows for column, _ in row})
+    widths = [0] * len(columns)
+    # Cells of one column first; one over several columns widens the last of them by what is missing.
+    for column, cell in sorted((x for row in rows for x in row), key=lambda x: x[1].columns):
+        width = max(map(len, cell.lines), default=0)
+        if width <= WIDE_CELL:
+            first, end = bisect_left(columns, column), bisect_left(columns, column + cell.columns)
+            widths[end - 1] += max(0, width - sum(widths[first:end]) - 2 * (end - first - 1))
+    begins = dict(zip(columns, accumulate((w + 2 for w in widths), initial=0)))
     out = []
     for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            column, line = 0, ""
-            for lines, span in row:
-                width = sum(widths.get(c, 0) + 2 for c in range(column, column + span))
-                line += (lines[k] if k < len(lines) else "").ljust(width - 2) + "  "
-                column += span
+        for k in range(max((len(cell.lines) for _, cell in row), default=0)):
+            line = ""
+            for column, cell in row:
+                text = cell.lines[k] if k < len(cell.lines) else ""
+                if not text:
+                    continue
+                if line and len(line) + 2 > begins[column]:
+                    out.append(line)
+                    line = ""
+                line = line.ljust(begins[column]) + text
             out.append(line.rstrip())
     return out
 
@@ -174,22 +213,35 @@ def attributes(node: Node) -> dict[str, str]:
     return found
 
 
-def is_hidden(node: Node) -> bool:
-    if node.name in UNSEEN:
-        return True
-    given = attributes(node)
-    return "hidden" in given or bool(_NOT_SHOWN.search(given.get("style", ""))) or node.name == "dialog" and "open" not in given
+def is_removed(node: Node, given: dict[str, str]) -> bool:
+    """Whether nothing of the element is shown, whatever its children say."""
+    return node.name in UNSEEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style", ""))) or node.name == "dialog" and "open" not in given
+
+
+def is_visible(given: dict[str, str], inherited: bool) -> bool:
+    """Whether the element's own text is shown; it keeps its place if not."""
+    said = _VISIBILITY.findall(given.get("style", ""))
+    return said[-1].lower() in ("visible", "initial") if said else inherited
+
+
+def span_of(given: dict[str, str], name: str, most: int) -> int:
+    """How many columns or rows a cell takes; a row span of 0 reaches to the end of the section."""
+    number = _NUMBER.match(given.get(name, ""))
+    value = int(number[1][:9]) if number else 1
+    return min(most, value or (most if name == "rowspan" else 1))
 
 
 def render(root: Node) -> str:
     """All visible text of a tree. Works through a list of steps, so nesting may be of any depth."""
     flows, tables, lists = [Flow()], [], []
-    steps: list[tuple[str, Node | str]] = [("open", root)]
+    steps: list[tuple[str, Node | str, bool]] = [("open", root, True)]
     pre = 0
     while steps:
-        step, node = steps.pop()
+        step, node, visible = steps.pop()
         flow = flows[-1]
         if isinstance(node, str):
+            if not visible:
+                continue
             if pre:
                 *full, last = node.replace("\r\n", "\n").split("\n")
                 for x in full:
@@ -201,42 +253,46 @@ def render(root: Node) -> str:
             continue
         name = node.name
         if step == "open":
-            if is_hidden(node):
+            given = attributes(node)
+            if is_removed(node, given):
                 continue
+            visible = is_visible(given, visible)
             if name == "br":
-                flow.end_line(force=True)
+                flow.end_line(force=visible)
                 continue
-            if name in BLOCK:
+            if name in OWN_LINE:
                 flow.block(name in SPACED and not (lists and name in ("ul", "ol")))
             if name in ("ul", "ol", "menu"):
                 lists.append(0 if name == "ol" else None)
             elif name == "table":
-                tables.append([])
-            elif name == "tr" and tables:
+                tables.append([[]])
+            elif name in ("thead", "tbody", "tfoot") and tables:
                 tables[-1].append([])
+            elif name == "tr" and tables:
+                tables[-1][-1].append([])
             elif name == "pre":
                 pre += 1
             if name in ("li", "td", "th", "dd", "blockquote"):
                 flows.append(Flow())
-            steps.append(("close", node))
+            steps.append(("close", node, visible))
             shown = node.children
-            if name == "details" and "open" not in attributes(node):
+            if name == "details" and "open" not in given:
                 shown = [c for c in shown if isinstance(c, Node) and c.name == "summary"][:1]
-            steps += [("open", c) for c in reversed(shown)]
+            steps += [("open", c, visible) for c in reversed(shown)]
             continue
         if name == "pre" and flow.words:
             flow.put(["".join(flow.words).rstrip()])
             flow.words = []
-        if name in BLOCK:
+        if name in OWN_LINE:
             flow.block(name in SPACED and not (len(lists) > 1 and name in ("ul", "ol")))
         if name in ("li", "td", "th", "dd", "blockquote"):
             inner = flows.pop().lines
             flow = flows[-1]
             if name in ("td", "th") and tables:
-                span = _NUMBER.match(attributes(node).get("colspan", ""))
-                if not tables[-1]:
-                    tables[-1].append([])
-                tables[-1][-1].append((inner, min(MAX_SPAN, max(1, int(span[1]))) if span else 1))
+                given, section = attributes(node), tables[-1][-1]
+                if not section:
+                    section.append([])
+                section[-1].append(Cell(inner, span_of(given, "colspan", MOST_COLUMNS), span_of(given, "rowspan", MOST_ROWS)))
             elif name == "li" and inner:
                 mark = "- "
                 if lists and lists[-1] is not None:

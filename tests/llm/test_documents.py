@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -308,3 +309,48 @@ def test_only_attributes_hide_elements():
     ]
     assert [html_text.visible_text(p) for p in shown] == ["x"] * len(shown)
     assert [html_text.visible_text(p) for p in unseen] == [""] * len(unseen)
+
+
+def test_table_cells_begin_where_their_columns_do():
+    """Random tables, against a grid in which every cell marks the places it takes."""
+    rng = random.Random(4)
+    for _ in range(60):
+        taken, at, page = set(), {}, "<table>"
+        for row in range(rng.randrange(1, 7)):
+            page += "<tr>"
+            column = 0
+            for n in range(rng.randrange(1, 5)):
+                while (row, column) in taken:
+                    column += 1
+                down, wide = rng.choice([1, 1, 2, 3]), rng.choice([1, 1, 1, 2])
+                if any((row, column + i) in taken for i in range(wide)):
+                    wide = 1
+                text = f"r{row}n{n}" + "x" * rng.choice([0, 3, 70])
+                page += f"<td rowspan={down} colspan={wide}>{text}</td>"
+                at[text.rstrip("x")] = column
+                taken |= {(row + i, column + j) for i in range(down) for j in range(wide)}
+                column += wide
+        found = {}
+        for line in html_text.visible_text(page).split("\n"):
+            for cell in re.finditer(r"(r\dn\d)x*", line):
+                found[cell[1]] = cell.start()
+        assert found.keys() == at.keys()
+        begins = {column: found[name] for name, column in at.items()}
+        assert all(found[name] == begins[column] for name, column in at.items())
+        assert sorted(begins.values()) == [begins[c] for c in sorted(begins)] and len(set(begins.values())) == len(begins)
+
+
+def test_wide_cells_drawings_and_visible_children():
+    long = "long " * 20
+    text = html_text.visible_text
+    assert text(f"<table><tr><td>{long}<td>1<td>2<tr><td>short<td>3<td>4</table>") == f"{long.strip()}\n       1  2\nshort  3  4"
+    assert text("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+    assert text("<p>Map <svg><title>no</title><defs><text>no</text></defs><text>North</text><text>South</text></svg>") == "Map\nNorth\nSouth"
+    assert text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes <i>too</i></b> no</div>") == "yes too"
+    assert text("<div style='display:none'>no <b style='visibility: visible'>no</b></div>") == ""
+
+
+def test_page_rows_with_odd_columns(spark):
+    rows = spark.createDataFrame([(1, "u", "<p>a", "x"), (1, "u", "<p>a", "y")], "page_id int, url string, html string, text string")
+    assert [tuple(r) for r in html_text.extract_text(rows).collect()] == [(1, "u", "a")] * 2
+    assert html_text.extract_text(rows.limit(0)).collect() == []

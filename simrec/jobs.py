@@ -32,9 +32,10 @@ from simrec.sources import logs
 
 log = logging.getLogger(__name__)
 
-# Run date of the daily job when none is given, the first run date of daily factors, and the backfill range.
+# Run date of the daily job when none is given, the first run dates of daily factors and of the daily index, and the backfill range.
 RUN_DATE = "2026-11-21"
 FACTORS_FIRST = "2026-11-20"
+INDEX_FIRST = "2026-11-19"
 BACKFILL_FIRST, BACKFILL_LAST = "2026-11-12", "2026-11-30"
 WINDOW_DAYS = 11
 TOP_N = 10
@@ -154,6 +155,20 @@ def item_index(spark, data_dir):
     return ix.item_index(all_visits(spark, data_dir))
 
 
+def daily_item_index(spark, data_dir, first=INDEX_FIRST, last=RUN_DATE, index_root: str | None = None):
+    """city_id, item_id, item_idx, added_on: listings numbered day by day, so that a listing keeps its number.
+
+    Each run date adds the listings of its window that no earlier run had.
+    With `index_root`, the index goes on from where earlier calls left it.
+    """
+    index = ix.StoredIndex(spark, index_root or work_dir(spark, "item-index"), vs.ITEM, "item_idx")
+    day = dt.date.fromisoformat(str(first))
+    while day <= dt.date.fromisoformat(str(last)):
+        index.add(window_visits(spark, data_dir, day), day)
+        day += dt.timedelta(days=1)
+    return index.current()
+
+
 def user_index(spark, data_dir):
     return ix.user_index(all_visits(spark, data_dir))
 

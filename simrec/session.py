@@ -49,3 +49,13 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Every `v=<number>` folder begun under `root`, oldest first, and whether Spark finished writing it."""
+    names = [n for n in list_dir(spark, root) if n[:2] == "v=" and n[2:].isdigit()]
+    return dict(sorted((int(n[2:]), "_SUCCESS" in list_dir(spark, f"{root}/{n}")) for n in names))
+
+
+def version_path(root: str, number: int) -> str:
+    return f"{root}/v={number:06d}"

@@ -18,7 +18,6 @@ keeps its value and nothing is deleted. Two sinks are provided:
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable
 
@@ -26,13 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simrec.functions.codes import INT_TEXT, SERVING_PREFIX
-from simrec.session import list_dir
+from simrec.session import version_path, versions
 from simrec.sources.json_lines import only_value
 from simrec.sources.kv_writer import BATCH_SIZE, client_source
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
 class TableKeyValueStore:
     """A key/value table kept as numbered Parquet snapshots under `root`."""
 
@@ -41,22 +37,17 @@ class TableKeyValueStore:
         self.root = root.rstrip("/")
         self.initial = initial
 
-    def _versions(self) -> dict[int, bool]:
-        """Every version begun, oldest first, and whether it was finished."""
-        names = [n for n in list_dir(self.spark, self.root) if _VERSION.match(n)]
-        return dict(sorted((int(n[2:]), "_SUCCESS" in list_dir(self.spark, f"{self.root}/{n}")) for n in names))
-
     def current(self) -> DataFrame:
-        versions = [v for v, finished in self._versions().items() if finished]
-        if versions:
-            return self.spark.read.parquet(f"{self.root}/v={versions[-1]:06d}")
+        finished_ones = [v for v, finished in versions(self.spark, self.root).items() if finished]
+        if finished_ones:
+            return self.spark.read.parquet(version_path(self.root, finished_ones[-1]))
         if self.initial is not None:
             return self.initial.select("key", "value")
         return self.spark.createDataFrame([], "key string, value string")
 
     def upsert(self, records: DataFrame) -> DataFrame:
         """Write `records` over the current content as a new version and return the new content."""
-        target = f"{self.root}/v={max(self._versions(), default=0) + 1:06d}"
+        target = version_path(self.root, max(versions(self.spark, self.root), default=0) + 1)
         upsert(self.current(), records).write.parquet(target)
         return self.spark.read.parquet(target)
 

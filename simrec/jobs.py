@@ -20,6 +20,7 @@ from simrec.operators import indexing as ix
 from simrec.operators import latent as lt
 from simrec.operators import personal
 from simrec.operators import ranking as rk
+from simrec.operators import similar_sets
 from simrec.operators import svd
 from simrec.operators import text as tx
 from simrec.operators import visits as vs
@@ -223,6 +224,11 @@ def item_jaccard(spark, data_dir):
     return cv.item_jaccard(all_visits(spark, data_dir))
 
 
+def item_jaccard_above_half(spark, data_dir):
+    """Pairs of listings that share at least half of their joint visitors, found without forming all co-visited pairs."""
+    return similar_sets.item_jaccard_above(all_visits(spark, data_dir), 0.5)
+
+
 def similarity_matrix(spark, data_dir):
     return cv.similarity_matrix(all_visits(spark, data_dir))
 

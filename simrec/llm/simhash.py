@@ -78,13 +78,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS, part: int = BUCKET_PART)
         F.xxhash64(F.lit(i), F.col("fp").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(covering_masks(radius))
     ])
     rows = prints.select("fp", F.explode(tables).alias("bucket"))
+    # Spark takes exploded rows for as few as the fingerprints, and would send all buckets through the driver: merge instead.
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     # A bucket of several parts goes to one task for each pair of parts, which sees every pair of fingerprints.
     parts = F.ceil(F.col("n") / part).cast("int")
     own = F.pmod(F.xxhash64("fp", F.lit(7)), F.col("parts")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least(j, F.col("own")).alias("i"), F.greatest(j, F.col("own")).alias("j")))
     dealt = (
-        rows.join(sizes.withColumn("parts", parts), "bucket").withColumn("own", own)
+        rows.join(sizes.withColumn("parts", parts).hint("merge"), "bucket").withColumn("own", own)
         .select("bucket", "fp", F.explode(others).alias("pair"))
         .groupBy("bucket", "pair").agg(F.collect_list("fp").alias("fps")).where("size(fps) > 1")
     )
@@ -121,9 +122,9 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     """
     d = saved(add_fingerprints(docs, shingle_words))
     roots = connected_components(near_links(d.select("fp").distinct(), radius))
-    rooted = d.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = d.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     best = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("best"))
-    return rooted.join(best, "root").select("row_key", "doc_id", "fp", "component_id", (F.col("best.row_key") == F.col("row_key")).alias("kept"))
+    return rooted.join(best.hint("merge"), "root").select("row_key", "doc_id", "fp", "component_id", (F.col("best.row_key") == F.col("row_key")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -110,6 +111,11 @@ def test_near_copies(spark, odd):
     assert simhash.drop_near_copies(odd.where("false")).count() == 0
 
 
+def test_near_copy_search_broadcasts_no_buckets(spark):
+    links = simhash.near_links(spark.range(50).select(F.xxhash64("id").alias("fp")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packed_ids_come_back():
     rng = np.random.default_rng(0)
     for n in (0, 1, 1023, 1024, 1025, 5000):

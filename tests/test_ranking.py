@@ -123,3 +123,10 @@ def test_supplied_factors_of_any_length_count_in_full(spark, visits_of):
     factors = spark.createDataFrame([(1, i, [0.0] * 11 + [1.0]) for i in range(1, 5)], "city_id int, item_id int, factors array<double>")
     latent = {(r.item_id, r.rec_item_id): r.score for r in rk.hybrid_scores(visits, factors).where("tier = 'latent'").collect()}
     assert latent[1, 3] == 1.0
+
+
+def test_large_cities_copy_few_rows(spark):
+    anchors = spark.range(40).selectExpr("1 as city_id", "int(id) as item_id")
+    left, right = rk.city_blocks(anchors, anchors.withColumnRenamed("item_id", "rec_item_id"), ["city_id"], per_task=16)
+    assert left.count() == right.count() == 40 * 10
+    assert rk.city_candidates(anchors, anchors, per_task=16).distinct().count() == 40 * 39

@@ -82,3 +82,9 @@ def test_domain_with_split_heavy_users_changes_nothing(spark, visits_of):
     split = sorted(map(tuple, cv.covisit_domain(visits, per_task=2).collect()))
     assert plain == split
     assert set(plain) == {a for pair in brute_counts(log) for a in pair}
+
+
+def test_counted_pairs_are_not_joined_again(visits_of):
+    counts = cv.covisit_counts(visits_of({"a": [(1, 1), (1, 2)], "b": [(1, 1), (1, 2), (2, 3)]}))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join")

@@ -20,6 +20,7 @@ from simrec.operators.covisit import user_key
 from simrec.operators.ranking import top_n
 from simrec.operators.skew import SALT, salt_counts, salted_sides
 from simrec.operators.visits import ITEM, distinct_visits, project_visits
+from simrec.session import checkpoint_dir
 
 HLL_LG_K = 14
 SKETCH_K = 256
@@ -62,24 +63,29 @@ def approx_same_city_jaccard(
     A visitor in the sketches of more than `per_task` items of a city, such as
     the anonymous user, is split into several tasks.
     """
-    sk = bottom_k_sketches(visits, k)
-    entries = sk.select(*ITEM, F.explode("s").alias("h"))
-    a = entries.select("city_id", "h", F.col("item_id").alias("a_item_id"))
-    b = entries.select("city_id", "h", F.col("item_id").alias("b_item_id"))
+    checkpoint_dir(visits.sparkSession)
+    distinct = F.array_distinct("s")
+    # A complete sketch has no cut-off; a truncated one is cut at its largest hash.
+    sk = bottom_k_sketches(visits, k).select(*ITEM, distinct.alias("s"), F.when(F.col("n") > k, F.element_at("s", -1)).alias("cut")).checkpoint()
+    entries = sk.select("city_id", "item_id", "cut", F.size("s").alias("m"), F.explode("s").alias("h"))
+    a = entries.select("city_id", "h", *[F.col(c).alias(f"a_{c}") for c in ("item_id", "cut", "m")])
+    b = entries.select("city_id", "h", *[F.col(c).alias(f"b_{c}") for c in ("item_id", "cut", "m")])
     hot = entries.groupBy("city_id", "h").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") > per_task)
     a, b = salted_sides(a, b, ["city_id", "h"], salt_counts(hot, ["city_id", "h"], F.col("d"), per_task), ["a_item_id"])
-    pairs = a.join(b, ["city_id", "h", SALT]).where(F.col("a_item_id") < F.col("b_item_id")).select(
-        "city_id", "a_item_id", "b_item_id").distinct()
-    sa = sk.select("city_id", F.col("item_id").alias("a_item_id"), F.col("s").alias("sa"), F.col("n").alias("na"))
-    sb = sk.select("city_id", F.col("item_id").alias("b_item_id"), F.col("s").alias("sb"), F.col("n").alias("nb"))
-    p = pairs.join(sa, ["city_id", "a_item_id"]).join(sb, ["city_id", "b_item_id"])
-    # A complete sketch has no cut-off; a truncated one is cut at its largest hash.
-    cut = F.least(F.when(F.col("na") > k, F.element_at("sa", -1)), F.when(F.col("nb") > k, F.element_at("sb", -1)))
-    below_a = F.filter("sa", lambda x: cut.isNull() | (x <= cut))
-    below_b = F.filter("sb", lambda x: cut.isNull() | (x <= cut))
-    est = F.size(F.array_intersect(below_a, below_b)) / F.size(F.array_union(below_a, below_b))
+    # The pair is cut at the smaller cut-off. The item that sets it has its whole sketch below; the other one's is counted later.
+    cut = F.least("a_cut", "b_cut")
+    a_sets = F.col("a_cut").eqNullSafe(cut)
+    shared = a.join(b, ["city_id", "h", SALT]).where((F.col("a_item_id") < F.col("b_item_id")) & (cut.isNull() | (F.col("h") <= cut)))
+    pairs = shared.groupBy(
+        "city_id", "a_item_id", "b_item_id", cut.alias("cut"), F.when(a_sets, F.col("a_m")).otherwise(F.col("b_m")).alias("m"),
+        F.when(a_sets, F.col("b_item_id")).otherwise(F.col("a_item_id")).alias("other"),
+    ).agg(F.count(F.lit(1)).alias("common"))
+    # Sketches are read where they lie: no pair carries one through a shuffle.
+    p = pairs.join(sk.select("city_id", F.col("item_id").alias("other"), "s"), ["city_id", "other"])
+    below = F.when(F.col("cut").isNull(), F.size("s")).otherwise(F.size(F.filter("s", lambda x: x <= F.col("cut"))))
+    est = F.col("common") / (F.col("m") + below - F.col("common"))
     out = p.select("city_id", "a_item_id", "b_item_id", est.cast("double").alias("est_jaccard"))
-    return out.where(F.col("est_jaccard") >= min_estimate) if min_estimate > 0 else out.where(F.col("est_jaccard") > 0)
+    return out.where(F.col("est_jaccard") >= min_estimate) if min_estimate > 0 else out
 
 
 def approx_similar_items(visits: DataFrame, n: int = 10, k: int = SKETCH_K) -> DataFrame:

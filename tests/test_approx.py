@@ -62,3 +62,18 @@ def test_visitor_estimates_do_not_need_distinct_visits(spark, visits):
 def test_splitting_a_hot_visitor_changes_no_estimate(spark, visits):
     plain = sorted(map(tuple, approx.approx_same_city_jaccard(visits, k=16).collect()))
     assert plain == sorted(map(tuple, approx.approx_same_city_jaccard(visits, k=16, per_task=3).collect()))
+
+
+def test_pairs_count_shared_visitors_without_carrying_sketches(spark, visits):
+    k = 8
+    found = approx.approx_same_city_jaccard(visits, k=k)
+    sketches = {(r.city_id, r.item_id): r for r in approx.bottom_k_sketches(visits, k).collect()}
+    rows = found.collect()
+    assert rows
+    for r in rows:
+        a, b = sketches[r.city_id, r.a_item_id], sketches[r.city_id, r.b_item_id]
+        cut = min([x.s[-1] for x in (a, b) if x.n > k], default=2**63)
+        below = [{h for h in x.s if h <= cut} for x in (a, b)]
+        assert r.est_jaccard == len(below[0] & below[1]) / len(below[0] | below[1])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" not in plan and "array_union" not in plan

@@ -87,6 +87,16 @@ def test_hot_key_salting_changes_nothing(spark, visits_of):
     assert np.abs(a @ a.T - b @ b.T).max() < 1e-7
 
 
+def test_a_product_moves_listings_and_not_visits(spark, visits_of):
+    # 60 users of each of two cities visit the same four listings.
+    visits = visits_of({f"c{c}u{u}": [(c, i) for i in range(4)] for c in (1, 2) for u in range(60)})
+    numbered = visits.selectExpr("0 as _first", "0 as _last", "user_id as _ukey", "city_id", "item_id")
+    placed = svd._Visits.place(numbered, 240)
+    basis = placed.listings.selectExpr("0 as _grp", "city_id", "item_id", "item_id + 1.0D as q")
+    assert placed.visits.count() == 480 and placed.listings.count() == 8
+    assert {tuple(r) for r in placed.times(basis, ["q"], ["z"]).collect()} == {(0, c, i, 600.0) for c in (1, 2) for i in range(4)}
+
+
 @pytest.mark.parametrize("shape", ["few users", "low rank", "two sizes"])
 def test_factors_match_numpy_for_any_matrix_shape(spark, shape):
     rng = np.random.default_rng(3)

@@ -130,3 +130,16 @@ def test_large_cities_copy_few_rows(spark):
     left, right = rk.city_blocks(anchors, anchors.withColumnRenamed("item_id", "rec_item_id"), ["city_id"], per_task=16)
     assert left.count() == right.count() == 40 * 10
     assert rk.city_candidates(anchors, anchors, per_task=16).distinct().count() == 40 * 39
+
+
+def test_similarities_meet_candidates_in_their_blocks(spark):
+    anchors = spark.range(40).selectExpr("1 + id % 2 as city_id", "int(id) as item_id")
+    pairs = anchors.where("item_id % 3 = 0").selectExpr(
+        "city_id as a_city_id", "item_id as a_item_id", "city_id as b_city_id", "item_id + 2 as b_item_id", "(item_id + 1) / 50 as jaccard")
+    blocks = rk.block_counts(anchors, anchors, ["city_id"], per_task=16)
+    got = rk.candidate_jaccard(rk.city_candidates(anchors, anchors, blocks=blocks), pairs, blocks=blocks)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "item_id" in line and "rec_item_id" in line]
+    want = rk.candidate_jaccard(rk.city_candidates(anchors, anchors), pairs)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+    assert got.where("jaccard > 0").count() == 2 * len([i for i in range(0, 38, 3)])

@@ -50,6 +50,16 @@ def test_matches_numpy_on_a_random_matrix(spark, visits_of):
     assert np.abs(fm.T @ fm - np.eye(9)).max() < 1e-9
 
 
+def test_training_keeps_one_table_on_disk(spark, visits_of, tmp_path):
+    """However many products it takes, only the result stays."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    res = svd.train_item_factors(planted_blocks(visits_of), rank=3, block=8, full_basis_items=0)
+    assert res.products > 1
+    tables = [p for p in tmp_path.rglob("*") if p.is_dir() and any(f.name.startswith("part-") for f in p.iterdir())]
+    assert len(tables) == 1
+    assert res.factors.count() == 90
+
+
 def test_independent_groups_iterate_together(spark, visits_of):
     log = {"u1": [(1, 1), (1, 2)], "u2": [(1, 2), (1, 3)], "u3": [(1, 1)]}
     one = visits_of(log)
